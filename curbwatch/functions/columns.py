@@ -17,11 +17,11 @@ def decimal_integer(text: Column | str, kind: str = "int") -> Column:
     out-of-range values give NULL (a plain cast would trim blanks).
     """
     c = as_column(text)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(kind))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(kind))
 
 
 def digits_in_range(text: Column | str, low: int, high: int) -> Column:
     """True when text is only the digits 0-9 and its value lies in [low, high]."""
     c = as_column(text)
-    value = F.when(c.rlike(r"^[0-9]+$"), c.try_cast("decimal(38,0)"))
+    value = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("decimal(38,0)"))
     return F.coalesce(value.between(low, high), F.lit(False))

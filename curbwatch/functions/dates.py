@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.columns import as_column
 
-MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-YMD8_PATTERN = r"^[0-9]{8}$"
-CLOCK_PATTERN = r"^([0-9]{2})([0-9]{2})([AP])$"
+MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+YMD8_PATTERN = r"^[0-9]{8}\z"
+CLOCK_PATTERN = r"^([0-9]{2})([0-9]{2})([AP])\z"
 
 
 def parse_mdy(text: Column | str) -> Column:
@@ -23,7 +23,7 @@ def parse_mdy(text: Column | str) -> Column:
     c = as_column(text)
     return F.when(
         c.rlike(MDY_PATTERN) & (F.substring(c, 7, 4) != F.lit("0000")),
-        F.try_to_date(c, F.lit("MM/dd/yyyy")),
+        F.try_to_date(c, "MM/dd/yyyy"),
     )
 
 
@@ -32,7 +32,7 @@ def parse_ymd8(text: Column | str) -> Column:
     c = as_column(text)
     return F.when(
         c.rlike(YMD8_PATTERN) & (F.substring(c, 1, 4) != F.lit("0000")),
-        F.try_to_date(c, F.lit("yyyyMMdd")),
+        F.try_to_date(c, "yyyyMMdd"),
     )
 
 

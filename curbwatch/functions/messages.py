@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.columns import as_column, digits_in_range
 from curbwatch.schema import ALERT_TYPES
 
-STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}$"
+STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}\z"
 MIN_FIELDS = 7
 
 
