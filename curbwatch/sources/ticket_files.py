@@ -148,3 +148,58 @@ def write_topic_records(records: DataFrame, target: str, fmt: str = "parquet", *
         writer.save()
     else:
         writer.mode("append").save(target)
+
+
+
+def _field_sql(index: int, name: str, kind: str) -> str:
+    """Reference SQL for field ``index`` (1-based) of the split line list ``f``."""
+    raw = f"f[{index}]"
+    text = (
+        f"CASE WHEN {raw} = '' THEN NULL WHEN starts_with({raw}, '\"') "
+        f"THEN replace({raw}[2:-2], '\"\"', '\"') ELSE {raw} END"
+    )
+    if kind == "string":
+        return f"{text} AS {name}"
+    sql_type = "BIGINT" if kind == "bigint" else "INTEGER"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') "
+        f"THEN TRY_CAST({text} AS {sql_type}) END AS {name}"
+    )
+
+
+# Data lines split into fields at commas outside double quotes.
+_SPLIT_LINES = """
+(SELECT file_name, line_no, line,
+        regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f
+ FROM ticket_csv_lines WHERE line_no >= 2)
+"""
+
+TICKET_HISTORY_LOAD_SQL = (
+    "SELECT "
+    + ", ".join(_field_sql(i + 1, n, k) for i, (_, n, k) in enumerate(TICKET_FIELDS))
+    + ", CAST(regexp_extract(file_name, '(^|/)fy([0-9]{4})/', 2) AS INTEGER) AS fiscal_year"
+    + f" FROM {_SPLIT_LINES} WHERE line <> ''"
+)
+
+TICKET_LINE_REPLAY_SQL = """
+SELECT file_name, CAST(line_no - 2 AS VARCHAR) AS key, line AS value,
+       CAST(regexp_extract(file_name, '(^|/)fy([0-9]{4})/', 2) AS INTEGER) AS fiscal_year
+FROM ticket_csv_lines WHERE line_no >= 2
+"""
+
+_BAD_INTEGER = " OR ".join(
+    f"(f[{i + 1}] IS NOT NULL AND f[{i + 1}] <> '' AND "
+    f"TRY_CAST(CASE WHEN regexp_full_match(f[{i + 1}], '[+-]?[0-9]+') THEN f[{i + 1}] END AS "
+    f"{'BIGINT' if k == 'bigint' else 'INTEGER'}) IS NULL)"
+    for i, (_, _, k) in enumerate(TICKET_FIELDS)
+    if k != "string"
+)
+
+TICKET_CSV_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, reason FROM (
+  SELECT *, CASE WHEN line = '' THEN 'empty'
+                 WHEN len(f) <> {TICKET_FIELD_COUNT} THEN 'field_count'
+                 WHEN {_BAD_INTEGER} THEN 'bad_integer' END AS reason
+  FROM {_SPLIT_LINES})
+WHERE reason IS NOT NULL
+"""
