@@ -47,12 +47,22 @@ def read_ticket_lines(spark: SparkSession, folder: str, glob: str = "*.csv") ->
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(folder)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+    )
+    return number_file_lines(raw)
+
+
+def number_file_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of a text-source DataFrame per file.
+
+    ``raw`` holds ``value`` and either the source's ``_metadata`` or the columns
+    ``path`` and ``block_start`` already taken from it (as a stream must).
+    """
+    located = "path" in raw.columns
+    raw = raw.select(
+        F.col("value").alias("line"),
+        F.col("path") if located else F.col("_metadata.file_path").alias("path"),
+        F.col("block_start") if located else F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
