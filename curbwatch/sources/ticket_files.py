@@ -213,3 +213,20 @@ SELECT file_name, line_no, line, reason FROM (
   FROM {_SPLIT_LINES})
 WHERE reason IS NOT NULL
 """
+
+
+def replay_ticket_files(
+    spark: SparkSession, folder: str, topic: str, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Replay the ticket files under ``folder`` onto the history topic, keyed by ordinal.
+
+    Lines are numbered per file across read splits; records go to the topic
+    folder partitioned by fiscal year (or to a bus with ``fmt='kafka'``).
+    Returns the published records with their file and fiscal year.
+    """
+    records = ticket_line_records(read_ticket_lines(spark, folder))
+    if fmt == "kafka":
+        write_topic_records(records, topic, fmt, **options)
+    else:
+        records.write.mode("append").partitionBy("fiscal_year").format(fmt).save(topic)
+    return spark.read.format(fmt).load(topic).select("file_name", "key", "value", "fiscal_year")
