@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbwatch.operators.messages import usable_messages
 from curbwatch.operators.ticket_quality import KNOWN_CODE_PATTERN
 from curbwatch.schema import ALERT_TYPES
-from curbwatch.session import read_history, read_messages
+from curbwatch.session import read_history, read_messages, work_root
 
 
 def ticket_coordinates(tickets: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def violation_code_imputation(tickets: DataFrame) -> DataFrame:
 def daily_alerts(records: DataFrame) -> DataFrame:
     """Alerts per drone and event day, from unique, usable alert messages."""
     return (
-        usable_messages(records)
+        usable_messages(records, ["drone_id", "message_type", "event_time"])
         .where(F.col("message_type").isin(*ALERT_TYPES))
         .groupBy("drone_id", F.to_date("event_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("alerts"))
@@ -154,8 +154,14 @@ def forecast_from_daily(daily: DataFrame, last_day, window_days: int = 7, half_l
 
 
 def alert_volume_forecast(records: DataFrame) -> DataFrame:
-    """Per drone, the forecast alert count for the day after the latest event day."""
-    daily = daily_alerts(records)
+    """Per drone, the forecast alert count for the day after the latest event day.
+
+    The daily counts (one row per drone and day) are checkpointed to the work
+    folder, so the latest day and the forecast read that small table instead of
+    decoding the topic twice.
+    """
+    work_root(records.sparkSession)
+    daily = daily_alerts(records).checkpoint()
     last_day = daily.select(F.max("day")).scalar()
     return forecast_from_daily(daily, last_day)
 

@@ -25,7 +25,6 @@ from curbwatch.schema import ALERT_TYPES, ARCHIVE_COLUMNS, MESSAGE_TYPES
 from curbwatch.session import read_history, read_messages
 
 RECORD_KEY = ["topic", "topic_part", "msg_offset"]
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _count() -> Column:
@@ -59,16 +58,35 @@ def archive_rows(records: DataFrame) -> DataFrame:
 
 
 def unique_records(records: DataFrame) -> DataFrame:
-    """Each ``(topic, topic_part, msg_offset)`` once; copies are identical, so any may stay."""
-    return records.dropDuplicates(RECORD_KEY)
+    """Each ``(topic, topic_part, msg_offset)`` once.
 
+    A record delivered again is an exact copy of every column, so a plain
+    ``distinct`` keeps one row per record: a hash aggregate that drops copies
+    map-side, before the shuffle.
+    """
+    return records.distinct()
 
-def usable_messages(records: DataFrame) -> DataFrame:
-    """Unique, valid records with a real stamp and a drone id of 1 to 100 (as INT)."""
-    decoded = decode_messages(unique_records(records))
-    return decoded.where(
+
+USABLE_COLUMNS = (
+    "drone_id", "message_type", "violation_code", "violation_description", "minute_stamp",
+    "image_id", "location", "event_time", "received_at",
+)
+
+
+def usable_messages(records: DataFrame, columns: Sequence[str] = USABLE_COLUMNS) -> DataFrame:
+    """Valid records with a real stamp and a drone id of 1 to 100 (as INT), each record once.
+
+    Records are decoded, filtered and narrowed to the record key plus
+    ``columns`` before copies are dropped, so the de-duplicating shuffle
+    carries only what the query uses. Copies decode identically, so dropping
+    them after the filter is the same as before it.
+    """
+    decoded = decode_messages(records)
+    usable = decoded.where(
         F.col("is_valid") & F.col("event_time").isNotNull() & known_drone("drone_id")
     ).withColumn("drone_id", F.col("drone_id").try_cast("decimal(38,0)").cast("int"))
+    keep = [*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]]
+    return usable.select(*keep).distinct()
 
 
 def _alerts(usable: DataFrame) -> DataFrame:
@@ -167,9 +185,11 @@ def alert_type_variants(records: DataFrame) -> DataFrame:
     for name in ALERT_TYPES:
         canonical = F.when(folded == name.lower(), F.lit(name)).otherwise(canonical)
     return (
-        unique_records(records)
-        .where(F.col("value").isNotNull())
-        .select(type_value.alias("type_value"), canonical.alias("folded_type"))
+        records.where(F.col("value").isNotNull())
+        .select(*RECORD_KEY, type_value.alias("type_value"), canonical.alias("folded_type"))
+        .where(F.col("folded_type").isNotNull())
+        .distinct()
+        .select("type_value", "folded_type")
         .where(F.col("folded_type").isNotNull() & ~F.col("type_value").isin(*ALERT_TYPES))
         .groupBy("type_value", "folded_type")
         .agg(_count().alias("records"))
@@ -180,7 +200,7 @@ def drone_daily_activity(records: DataFrame) -> DataFrame:
     """Per drone and day: message counts by kind and first and last activity."""
     kind = F.col("message_type")
     return (
-        usable_messages(records)
+        usable_messages(records, ["drone_id", "message_type", "event_time"])
         .groupBy("drone_id", F.to_date("event_time").alias("day"))
         .agg(
             _count().alias("messages"),
@@ -198,7 +218,7 @@ def late_message_report(records: DataFrame, threshold_seconds: int = 300) -> Dat
     lateness = F.floor(micros_between("event_time", "received_at") / 1_000_000).cast("bigint")
     late = lateness > threshold_seconds
     return (
-        usable_messages(records)
+        usable_messages(records, ["drone_id", "event_time", "received_at"])
         .groupBy("drone_id")
         .agg(
             _count().alias("records"),
@@ -211,8 +231,10 @@ def late_message_report(records: DataFrame, threshold_seconds: int = 300) -> Dat
 def violation_hotspots(records: DataFrame, k: int = 20) -> DataFrame:
     """The k locations with the most violation reports, ranked 1..k."""
     counts = (
-        decode_messages(unique_records(records))
+        decode_messages(records)
         .where(F.col("is_valid") & (F.col("message_type") == "violation") & (F.col("location") != ""))
+        .select(*RECORD_KEY, "location")
+        .distinct()
         .groupBy("location")
         .agg(_count().alias("violations"))
     )
@@ -223,7 +245,7 @@ def violation_hotspots(records: DataFrame, k: int = 20) -> DataFrame:
 def drone_violation_codes(records: DataFrame) -> DataFrame:
     """Violation messages per reported code and description, with reporting drones."""
     return (
-        usable_messages(records)
+        usable_messages(records, ["drone_id", "message_type", "violation_code", "violation_description"])
         .where(F.col("message_type") == "violation")
         .groupBy("violation_code", "violation_description")
         .agg(_count().alias("messages"), F.count_distinct("drone_id").alias("drones"))
@@ -240,7 +262,11 @@ def latest_alerts_per_drone(records: DataFrame, k: int = 3) -> DataFrame:
         F.col("topic").desc(),
     ]
     ranked = top_k_per_group(
-        _alerts(usable_messages(records)), ["drone_id"], order, k, spread_col=RECORD_KEY
+        _alerts(usable_messages(records, ["drone_id", "message_type", "event_time", "received_at", "location", "image_id"])),
+        ["drone_id"],
+        order,
+        k,
+        spread_col=RECORD_KEY,
     )
     return ranked.select("drone_id", "rank", "message_type", "event_time", "location", "image_id")
 
@@ -275,7 +301,7 @@ def with_previous_time(rows: DataFrame, keys: Sequence[str], time_col: str) -> D
 
 def drone_idle_gaps(records: DataFrame, threshold_minutes: int = 60) -> DataFrame:
     """Silences longer than the threshold between a drone's consecutive event times."""
-    times = usable_messages(records).select("drone_id", "event_time").distinct()
+    times = usable_messages(records, ["drone_id", "event_time"]).select("drone_id", "event_time").distinct()
     linked = with_previous_time(times, ["drone_id"], "event_time")
     gap = micros_between("prev_time", "event_time")
     return linked.where(gap > threshold_minutes * 60 * 1_000_000).select(
@@ -294,7 +320,9 @@ def drone_alert_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame
     it: found within its (drone, day) chunk, or carried from earlier days
     through a per-day summary. Sessions are then an ordinary aggregate.
     """
-    alerts = _alerts(usable_messages(records)).select("drone_id", "event_time")
+    alerts = _alerts(usable_messages(records, ["drone_id", "message_type", "event_time"])).select(
+        "drone_id", "event_time"
+    )
     linked = with_previous_time(alerts, ["drone_id"], "event_time")
     opens = F.col("prev_time").isNull() | (
         micros_between("prev_time", "event_time") > gap_minutes * 60 * 1_000_000
@@ -329,7 +357,7 @@ def alert_rate_by_drone_10min(records: DataFrame) -> DataFrame:
     """Alerts per drone in ten-minute event-time windows, split by alert type."""
     kind = F.col("message_type")
     return (
-        _alerts(usable_messages(records))
+        _alerts(usable_messages(records, ["drone_id", "message_type", "event_time"]))
         .groupBy("drone_id", F.window("event_time", "10 minutes").start.alias("window_start"))
         .agg(
             F.count(F.when(kind == "imageNotClear", 1)).alias("image_alerts"),
@@ -342,7 +370,7 @@ def alert_rate_by_drone_10min(records: DataFrame) -> DataFrame:
 def messages_per_drone_hour(records: DataFrame) -> DataFrame:
     """Messages per drone, event hour and exact message type."""
     return (
-        usable_messages(records)
+        usable_messages(records, ["drone_id", "message_type", "event_time"])
         .groupBy(
             "drone_id",
             F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
@@ -358,8 +386,9 @@ def drone_status(records: DataFrame) -> DataFrame:
         F.struct("message_type", "location", "image_id"),
         F.struct("event_time", "received_at", "topic_part", "msg_offset"),
     )
+    columns = ["drone_id", "message_type", "location", "image_id", "event_time", "received_at"]
     return (
-        usable_messages(records)
+        usable_messages(records, columns)
         .groupBy("drone_id")
         .agg(
             _count().alias("messages"),
@@ -386,8 +415,13 @@ def alert_delivery_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -
     shuffle carries small summaries instead of all delays; with ``accuracy``
     10000 the rank error is at most 0.01% of the count.
     """
-    decoded = decode_messages(unique_records(records)).where(
-        F.col("is_valid") & F.col("event_time").isNotNull() & F.col("message_type").isin(*ALERT_TYPES)
+    decoded = (
+        decode_messages(records)
+        .where(
+            F.col("is_valid") & F.col("event_time").isNotNull() & F.col("message_type").isin(*ALERT_TYPES)
+        )
+        .select(*RECORD_KEY, "message_type", "event_time", "received_at")
+        .distinct()
     )
     delay = micros_between("event_time", "received_at") / 1e6
     q = F.percentile_approx(delay, [0.5, 0.95], accuracy)
@@ -407,7 +441,7 @@ def alert_delivery_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -
 def approx_distinct_locations_per_drone(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per drone, the estimated number of distinct non-empty locations (HyperLogLog++)."""
     return (
-        usable_messages(records)
+        usable_messages(records, ["drone_id", "location"])
         .where(F.col("location") != "")
         .groupBy("drone_id")
         .agg(F.approx_count_distinct("location", rsd).alias("distinct_locations"))
@@ -421,7 +455,7 @@ def violations_at_ticketed_locations(records: DataFrame, tickets: DataFrame) ->
     join moves distinct locations, not messages or tickets.
     """
     reports = (
-        usable_messages(records)
+        usable_messages(records, ["message_type", "location", "event_time"])
         .where((F.col("message_type") == "violation") & (F.col("location") != ""))
         .groupBy("location")
         .agg(_count().alias("violations"), F.min("event_time").alias("first_seen"))
