@@ -12,11 +12,14 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbwatch.functions.columns import as_column, decimal_integer
 from curbwatch.schema import TICKET_FIELDS
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# All 51 fields as text, the schema every CSV read starts from.
+TEXT_FIELDS_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for _, name, _ in TICKET_FIELDS])
 _TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for _, name, _ in TICKET_FIELDS)
 # A quoted field, doubled quotes included; removing these leaves only separators.
 _QUOTED_FIELD = r'"([^"]|"")*"'

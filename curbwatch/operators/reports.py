@@ -28,6 +28,25 @@ REPORT_KEYS: dict[str, tuple[str, ...]] = {
     "violation_precinct": ("violation_precinct",),
     "issuer_precinct": ("issuer_precinct",),
 }
+# Columns the analysis leaves out of its working table, in the order it lists
+# them (the original names in parentheses): BIN, BBL, NTA, Census Tract,
+# Community Council, Community Board, Longitude, Latitude, Double Parking
+# Violation, Hydrant Violation, Vehicle Year, Meter Number, Feet From Curb,
+# To Hours In Effect, Days Parking In Effect, From Hours In Effect, Sub
+# Division, Law Section, Date First Observed, Intersecting Street, Violation In
+# Front Of Or Opposite, Violation County, Time First Observed, Issuer Command,
+# Issuer Squad, Issuer Code.
+REPORT_DROPPED_COLUMNS = (
+    "bin", "bbl", "nta", "census_tract", "community_council", "community_board", "longitude",
+    "latitude", "double_parking_violation", "hydrant_violation", "vehicle_year", "meter_number",
+    "feet_from_curb", "to_hours_in_effect", "days_parking_in_effect", "from_hours_in_effect",
+    "sub_division", "law_section", "date_first_observed", "intersecting_street",
+    "violation_in_front_of_or_opposite", "violation_county", "time_first_observed",
+    "issuer_command", "issuer_squad", "issuer_code",
+)
+# The value-domain table also leaves out the violation post code.
+DOMAIN_DROPPED_COLUMNS = (*REPORT_DROPPED_COLUMNS, "violation_post_code")
+
 PLATE_MIN_COUNT = 3
 PLATE_EXCLUDED_COUNTS = (12, 39)
 PRECINCT_MIN_COUNT = 300
@@ -51,6 +70,25 @@ def _grouping_id_of(keys: Sequence[str]) -> int:
     return bits
 
 
+def keep_columns_except(df: DataFrame, dropped: Sequence[str]) -> DataFrame:
+    """Select every column not named in ``dropped``, in order.
+
+    Names match exactly and case-sensitively; names that are absent are ignored.
+    """
+    dropped = set(dropped)
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in dropped])
+
+
+def report_columns(tickets: DataFrame) -> DataFrame:
+    """The history narrowed to the 25 columns the reports work from."""
+    return keep_columns_except(tickets, REPORT_DROPPED_COLUMNS)
+
+
+def domain_columns(tickets: DataFrame) -> DataFrame:
+    """The history narrowed to the 24 columns the value domains work from."""
+    return keep_columns_except(tickets, DOMAIN_DROPPED_COLUMNS)
+
+
 def count_filter(
     counts: DataFrame,
     count_col: str = "ticket_count",

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions.csvline import bad_integer_field, field_count, ticket_fields
+from curbwatch.functions.columns import decimal_integer
+from curbwatch.functions.csvline import TEXT_FIELDS_SCHEMA, bad_integer_field, field_count, ticket_fields
 from curbwatch.schema import HISTORY_COLUMNS, TICKET_FIELDS
 
 FISCAL_FOLDER_PATTERN = r"(^|/)fy([0-9]{4})/"
@@ -80,6 +81,47 @@ def number_file_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_ticket_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Typed history rows straight from the ticket CSV files, with their fiscal year.
+
+    Spark's CSV source drops the header line of each file and empty lines, and
+    parses quoted fields with doubled quotes. Every field is read as text and
+    integer columns are typed afterwards, so a bad number nulls only its field.
+    One pass, no line numbering: the plain way to load whole files.
+    """
+    raw = (
+        spark.read.schema(TEXT_FIELDS_SCHEMA)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .csv(folder)
+    )
+    return typed_ticket_rows(raw, F.substring_index(F.col("_metadata.file_path"), "/", -2))
+
+
+def typed_ticket_rows(text_rows: DataFrame, file_name: Column) -> DataFrame:
+    """Type the 51 text fields of CSV rows and add the fiscal year of ``file_name``."""
+    columns = []
+    for _, name, kind in TICKET_FIELDS:
+        value = F.col(name) if kind == "string" else decimal_integer(name, kind)
+        columns.append(value.alias(name))
+    return text_rows.select(*columns, fiscal_year_of(file_name).alias("fiscal_year"))
+
+
+def union_years(frames: dict[int, DataFrame]) -> DataFrame:
+    """Ticket rows of several yearly scans in one table, each tagged with its fiscal year.
+
+    Rows are matched by column name and repeats are kept.
+    """
+    tagged = [df.withColumn("fiscal_year", F.lit(int(y))) for y, df in sorted(frames.items())]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out.select(*HISTORY_COLUMNS)
+
+
 def parse_ticket_lines(lines: DataFrame) -> DataFrame:
     """Typed ticket rows from a line table, tagged with their fiscal year.
 

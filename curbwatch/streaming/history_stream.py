@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbwatch.functions.csvline import ticket_fields
+from curbwatch.functions.csvline import TEXT_FIELDS_SCHEMA, ticket_fields
 from curbwatch.schema import HISTORY_COLUMNS
-from curbwatch.sources.ticket_files import number_file_lines, parse_ticket_lines
+from curbwatch.sources.ticket_files import typed_ticket_rows
 
 TOPIC_RECORD = "key string, value string"
 
@@ -78,28 +78,28 @@ def start_ticket_file_load(
 ) -> StreamingQuery:
     """Load each ticket file that arrives in ``watch_dir`` exactly once.
 
-    The file source remembers which files it has taken, and a file is never
-    split across micro-batches, so each batch holds whole files: their lines
-    are numbered per file, the header line of each is skipped, and the parsed
-    rows go to the batch's own load partition. Keep the checkpoint outside the
-    watched folder.
+    The CSV file source remembers which files it has taken and drops the header
+    line of each; a file is never split across micro-batches, so each batch
+    writes whole files into its own load partition. Keep the checkpoint outside
+    the watched folder.
     """
     reader = (
-        spark.readStream.format("text")
+        spark.readStream.schema(TEXT_FIELDS_SCHEMA)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(watch_dir).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+    rows = reader.csv(watch_dir).withColumn(
+        "_file", F.substring_index(F.col("_metadata.file_path"), "/", -2)
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_load_batch(parse_ticket_lines(number_file_lines(batch)), target, "files", batch_id)
+        _write_load_batch(typed_ticket_rows(batch, F.col("_file")), target, "files", batch_id)
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.foreachBatch(write_batch).start()

@@ -83,3 +83,39 @@ def test_line_records_match_reference_sql(spark, data_dir):
     tables = f"{data_dir}/odd"
     lines = spark.read.parquet(f"{tables}/ticket_csv_lines.parquet")
     assert_same(ticket_files.ticket_line_records(lines), ticket_files.TICKET_LINE_REPLAY_SQL, tables)
+
+
+def _write_line_table(spark, tables: str, folder: str) -> None:
+    """Write a line table back out as its files, lines in order."""
+    rows = spark.read.parquet(f"{tables}/ticket_csv_lines.parquet").orderBy("file_name", "line_no").collect()
+    by_file: dict[str, list[str]] = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, lines in by_file.items():
+        _write(folder, name, lines)
+
+
+def test_csv_scan_equals_line_parse(spark, data_dir, scratch):
+    files = f"{scratch}/odd-files"
+    _write_line_table(spark, f"{data_dir}/odd", files)
+    direct = ticket_files.read_ticket_csv(spark, files)
+    via_lines = ticket_files.parse_ticket_lines(ticket_files.read_ticket_lines(spark, files))
+    assert spark_rows(direct) == spark_rows(via_lines)
+
+
+def test_union_years_tags_and_keeps_repeats(spark):
+    from curbwatch.schema import TICKET_SCHEMA
+
+    one = spark.createDataFrame([{"summons_number": 1}], schema=TICKET_SCHEMA)
+    out = ticket_files.union_years({2017: one, 2014: one})
+    assert sorted((r.summons_number, r.fiscal_year) for r in out.collect()) == [(1, 2014), (1, 2017)]
+
+
+def test_report_projection_is_case_sensitive(spark):
+    from curbwatch.operators import reports
+
+    df = spark.createDataFrame([(1, 3)], "bin int, plate_id int")
+    assert reports.keep_columns_except(df, ["BIN", "nta"]).columns == ["bin", "plate_id"]
+    tickets = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/parking_tickets.parquet")
+    assert len(reports.report_columns(tickets).columns) == 26
+    assert len(reports.domain_columns(tickets).columns) == 25
