@@ -22,7 +22,7 @@ from curbwatch.functions import sql_parts as sq
 from curbwatch.functions.messages import decoded_fields, known_drone, location_label, type_field
 from curbwatch.operators.ranking import top_k, top_k_per_group
 from curbwatch.schema import ALERT_TYPES, ARCHIVE_COLUMNS, MESSAGE_TYPES
-from curbwatch.session import read_history, read_messages
+from curbwatch.session import new_work_dir, read_history, read_messages
 
 RECORD_KEY = ["topic", "topic_part", "msg_offset"]
 
@@ -486,7 +486,6 @@ def _job(fn):
 message_archive_dedup_job = _job(message_archive_dedup)
 topic_offset_ranges_job = _job(topic_offset_ranges)
 duplicate_delivery_report_job = _job(duplicate_delivery_report)
-malformed_message_quarantine_job = _job(malformed_message_quarantine)
 alert_type_variants_job = _job(alert_type_variants)
 drone_daily_activity_job = _job(drone_daily_activity)
 late_message_report_job = _job(late_message_report)
@@ -502,6 +501,14 @@ alert_delivery_delay_quantiles_job = _job(alert_delivery_delay_quantiles)
 approx_distinct_locations_per_drone_job = _job(approx_distinct_locations_per_drone)
 
 
+def malformed_message_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing records to a quarantine table and the rest to a clean topic; return the quarantine."""
+    work = new_work_dir(spark, "message-quarantine")
+    passing = split_malformed_messages(read_messages(spark, tables_dir), f"{work}/quarantine")
+    passing.write.mode("append").parquet(f"{work}/clean")
+    return spark.read.parquet(f"{work}/quarantine")
+
+
 def violations_at_ticketed_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return violations_at_ticketed_locations(
         read_messages(spark, tables_dir), read_history(spark, tables_dir)

@@ -252,17 +252,25 @@ def top_streets_per_precinct(tickets: DataFrame, k: int = 5) -> DataFrame:
 def violation_code_ranking(tickets: DataFrame) -> DataFrame:
     """Codes by ticket count with their share of all tickets; ties share a rank.
 
-    The total comes from a scalar subquery, computed once and passed to every
-    task as a value. The rank is a window over the per-code counts, one row per
-    distinct code.
+    A code's rank is one plus the number of codes with a larger count. It is
+    read from the distribution of counts (how many codes have each count),
+    whose running total needs one ordered pass over the distinct count values
+    only, not over the codes. The total comes from a scalar subquery over the
+    same per-code counts.
     """
-    total = tickets.select(_count()).scalar()
     counts = tickets.groupBy("violation_code").agg(_count().alias("ticket_count"))
-    return counts.select(
-        "violation_code",
-        "ticket_count",
-        (F.col("ticket_count") / total).alias("share"),
-        F.rank().over(Window.orderBy(F.col("ticket_count").desc())).cast("int").alias("rank"),
+    total = counts.select(F.sum("ticket_count")).scalar()
+    larger = Window.orderBy(F.col("ticket_count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        counts.groupBy("ticket_count")
+        .agg(_count().alias("codes"))
+        .select(
+            "ticket_count",
+            (F.coalesce(F.sum("codes").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
+        )
+    )
+    return counts.join(ranks, "ticket_count").select(
+        "violation_code", "ticket_count", (F.col("ticket_count") / total).alias("share"), "rank"
     )
 
 
