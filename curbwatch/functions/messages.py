@@ -98,16 +98,18 @@ def encode_message(
     )
 
 
-def decoded_fields(value: Column | str) -> dict[str, Column]:
+def decoded_fields(value: Column | str, parts: Column | None = None) -> dict[str, Column]:
     """Decoded message fields of a wire value, as named columns.
 
     ``is_valid`` is true when the value is not NULL and has at least seven
     fields. ``message_type`` is the first field whenever the value is not NULL;
     the other six fields are NULL on invalid values. ``event_time`` is the stamp
     read as a zone-free time, NULL when it is not a real ``yyyy-MM-dd_HH:mm``.
+    ``parts`` may give the value already split at every comma.
     """
     v = as_column(value)
-    parts = F.split(v, ",", -1)
+    if parts is None:
+        parts = F.split(v, ",", -1)
     n = F.size(parts)
     valid = F.coalesce(v.isNotNull() & (n >= MIN_FIELDS), F.lit(False))
 

@@ -38,15 +38,31 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", s, e)
 
 
+def once_per_row(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, computed exactly once per row.
+
+    The optimizer may copy a projected expression into every filter above it;
+    for the message split and the decoded fields that would repeat the same
+    string work dozens of times per row. A one-element ``explode`` is a
+    generator, which filters are never pushed below, so the value is computed
+    once where it is produced.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Archive columns of each record, keeping ``key`` and ``received_at`` when present."""
-    fields = decoded_fields("value")
     extra = [c for c in ("key", "received_at") if c in records.columns]
-    return records.select(
+    split = once_per_row(records, "_parts", F.split("value", ",", -1))
+    fields = decoded_fields("value", F.col("_parts"))
+    decoded = once_per_row(
+        split, "_fields", F.struct(*[fields[name].alias(name) for name in fields])
+    )
+    return decoded.select(
         "topic",
         "topic_part",
         "msg_offset",
-        *[fields[name].alias(name) for name in fields],
+        *[F.col(f"_fields.{name}").alias(name) for name in fields],
         F.col("value").alias("raw_value"),
         *extra,
     )

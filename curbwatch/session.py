@@ -74,6 +74,24 @@ def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(tables_dir, "parking_tickets"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    A small table stored as one row group is read by a single task, which
+    would then also do all per-row work before the first shuffle. Large
+    inputs already have more splits than cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The drone topic as delivered records (key, value, topic, part, offset, arrival)."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(tables_dir, "drone_messages"))
+    """The drone topic as delivered records (key, value, topic, part, offset, arrival).
+
+    Decoding a message is the costliest per-row step here, so a topic table
+    with fewer splits than cores is spread over all of them first.
+    """
+    records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(tables_dir, "drone_messages"))
+    return spread_small_input(records)
