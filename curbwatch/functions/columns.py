@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,15 @@ def digits_in_range(text: Column | str, low: int, high: int) -> Column:
     c = as_column(text)
     value = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("decimal(38,0)"))
     return F.coalesce(value.between(low, high), F.lit(False))
+
+
+def once_per_row(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, computed exactly once per row.
+
+    The optimizer may copy a projected expression into every filter above it
+    and into every column that reads it; for a line split or a parsed record
+    that would repeat the same string work many times per row. A one-element
+    ``explode`` is a generator, which filters are never pushed below and
+    projections never inline, so the value is computed once where it is made.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))

@@ -25,6 +25,21 @@ _TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for _, name, _ in TICKET_FIELDS)
 _QUOTED_FIELD = r'"([^"]|"")*"'
 
 
+def parsed_line(line: Column | str) -> Column:
+    """The 51 fields of a CSV line as one struct of text values."""
+    return F.from_csv(as_column(line), _TEXT_SCHEMA, CSV_OPTIONS)
+
+
+def typed_fields(parsed: Column) -> list[Column]:
+    """The 51 typed ticket columns from a struct of their text values."""
+    columns = []
+    for _, name, kind in TICKET_FIELDS:
+        text = parsed.getField(name)
+        value = text if kind == "string" else decimal_integer(text, kind)
+        columns.append(value.alias(name))
+    return columns
+
+
 def ticket_fields(line: Column | str) -> list[Column]:
     """The 51 ticket columns of a data line, named and typed.
 
@@ -47,9 +62,11 @@ def field_count(line: Column | str) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
-def bad_integer_field(line: Column | str) -> Column:
-    """True when an integer column's field is non-empty but not a decimal integer in range."""
-    parsed = F.from_csv(as_column(line), _TEXT_SCHEMA, CSV_OPTIONS)
+def bad_integer_field(parsed: Column) -> Column:
+    """True when an integer column's field is non-empty but not a decimal integer in range.
+
+    ``parsed`` is the struct of text fields made by :func:`parsed_line`.
+    """
     checks = []
     for _, name, kind in TICKET_FIELDS:
         if kind == "string":

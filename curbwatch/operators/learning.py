@@ -30,7 +30,7 @@ def ticket_coordinates(tickets: DataFrame) -> DataFrame:
     )
 
 
-def ticket_geo_clusters(tickets: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 30) -> DataFrame:
+def ticket_geo_clusters(tickets: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 20) -> DataFrame:
     """Enforcement hotspots: k-means centres of ticket coordinates with their ticket counts.
 
     MLlib's k-means (k-means|| start, then Lloyd refinement of the centres)

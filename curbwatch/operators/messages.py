@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions import sql_parts as sq
+from curbwatch.functions.columns import once_per_row
 from curbwatch.functions.messages import decoded_fields, known_drone, location_label, type_field
 from curbwatch.operators.ranking import top_k, top_k_per_group
 from curbwatch.schema import ALERT_TYPES, ARCHIVE_COLUMNS, MESSAGE_TYPES
@@ -38,18 +39,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", s, e)
 
 
-def once_per_row(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add ``value`` as column ``name``, computed exactly once per row.
-
-    The optimizer may copy a projected expression into every filter above it;
-    for the message split and the decoded fields that would repeat the same
-    string work dozens of times per row. A one-element ``explode`` is a
-    generator, which filters are never pushed below, so the value is computed
-    once where it is produced.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
 def decode_messages(records: DataFrame) -> DataFrame:
     """Archive columns of each record, keeping ``key`` and ``received_at`` when present."""
     extra = [c for c in ("key", "received_at") if c in records.columns]

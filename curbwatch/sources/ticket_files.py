@@ -17,8 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions.columns import decimal_integer
-from curbwatch.functions.csvline import TEXT_FIELDS_SCHEMA, bad_integer_field, field_count, ticket_fields
+from curbwatch.functions.columns import decimal_integer, once_per_row
+from curbwatch.functions.csvline import (
+    TEXT_FIELDS_SCHEMA,
+    bad_integer_field,
+    field_count,
+    parsed_line,
+    typed_fields,
+)
 from curbwatch.schema import HISTORY_COLUMNS, TICKET_FIELDS
 
 FISCAL_FOLDER_PATTERN = r"(^|/)fy([0-9]{4})/"
@@ -128,8 +134,10 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
     Line 1 of each file (the header) and empty lines give no row. Malformed rows
     are kept, with the affected fields NULL. Repeated lines give repeated rows.
     """
-    return lines.where((F.col("line_no") >= 2) & (F.col("line") != "")).select(
-        *ticket_fields("line"), fiscal_year_of("file_name").alias("fiscal_year")
+    data = lines.where((F.col("line_no") >= 2) & (F.col("line") != ""))
+    parsed = once_per_row(data, "_fields", parsed_line("line"))
+    return parsed.select(
+        *typed_fields(F.col("_fields")), fiscal_year_of("file_name").alias("fiscal_year")
     )
 
 
@@ -155,15 +163,14 @@ def ticket_line_rejects(lines: DataFrame) -> DataFrame:
     decimal integer in range). The history load still keeps these rows.
     """
     line = F.col("line")
+    data = once_per_row(lines.where(F.col("line_no") >= 2), "_fields", parsed_line("line"))
     reason = (
         F.when(line == "", F.lit("empty"))
         .when(field_count(line) != TICKET_FIELD_COUNT, F.lit("field_count"))
-        .when(bad_integer_field(line), F.lit("bad_integer"))
+        .when(bad_integer_field(F.col("_fields")), F.lit("bad_integer"))
     )
-    return (
-        lines.where(F.col("line_no") >= 2)
-        .select("file_name", "line_no", "line", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    return data.select("file_name", "line_no", "line", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 

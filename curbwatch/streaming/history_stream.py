@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbwatch.functions.csvline import TEXT_FIELDS_SCHEMA, ticket_fields
+from curbwatch.functions.columns import once_per_row
+from curbwatch.functions.csvline import TEXT_FIELDS_SCHEMA, parsed_line, typed_fields
 from curbwatch.schema import HISTORY_COLUMNS
 from curbwatch.sources.ticket_files import typed_ticket_rows
 
@@ -54,8 +55,9 @@ def start_history_topic_load(
     with an empty value give no row; the key is not kept.
     """
     records = spark.readStream.schema(TOPIC_RECORD).parquet(topic)
-    rows = records.where(F.col("value") != "").select(
-        *ticket_fields("value"), F.lit(int(fiscal_year)).alias("fiscal_year")
+    data = records.where(F.col("value") != "")
+    rows = once_per_row(data, "_fields", parsed_line("value")).select(
+        *typed_fields(F.col("_fields")), F.lit(int(fiscal_year)).alias("fiscal_year")
     )
     tag = f"topic{int(fiscal_year)}"
 
