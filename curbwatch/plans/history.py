@@ -16,6 +16,7 @@ from curbwatch.sources.documents import (
     export_history_documents,
     json_field_types,
     load_history_documents,
+    read_history_documents,
     write_documents,
 )
 from curbwatch.sources.ticket_files import parse_ticket_lines, ticket_line_rejects, write_history
@@ -51,7 +52,8 @@ def ticket_csv_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_document_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the stored history documents with one schema across all of them."""
-    return load_history_documents(read_table(spark, tables_dir, "history_docs"))
+    docs = read_history_documents(spark, f"{tables_dir.rstrip('/')}/history_docs.parquet")
+    return load_history_documents(docs)
 
 
 def history_doc_schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,17 @@ def document_columns(body: Column | str) -> list[Column]:
     return out
 
 
+def read_history_documents(spark: SparkSession, source: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Stored history documents as ``(doc_id, body)`` from any Spark data source.
+
+    A Parquet or JSON table with ``doc_id`` and ``body`` columns is read as is;
+    a document-database connector named by ``fmt`` is passed its ``options``
+    and must expose the same two columns (for example through its pipeline
+    option that renders each document as JSON text).
+    """
+    return spark.read.format(fmt).options(**options).load(source).select("doc_id", "body")
+
+
 def load_history_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the 51 ticket columns of every document; no fiscal year."""
     return docs.select("doc_id", *document_columns("body"))
