@@ -115,3 +115,19 @@ def test_feed_decodes_short_alerts_as_nulls(spark):
 def test_decoded_archive_sql_is_consistent(data_dir):
     cols, rows = duck_rows(f"SELECT count(*) FROM {sql_parts.DECODED_MESSAGES}", f"{data_dir}/odd")
     assert rows[0][0] > 0
+
+
+def test_fan_out_branches_advance_independently(spark, data_dir, scratch):
+    tables = f"{data_dir}/odd"
+    topic = f"{scratch}/topic"
+    first, second = _split_topic(spark, tables, scratch, 2)
+    _deliver(first, topic, 0)
+    drain(drone_stream.start_alert_routing(read_topic_stream(spark, topic), f"{scratch}/alerts", f"{scratch}/ck-a"))
+    _deliver(second, topic, 1)
+    source = read_topic_stream(spark, topic)
+    drain(
+        drone_stream.start_message_archive(source, f"{scratch}/archive", f"{scratch}/ck-m"),
+        drone_stream.start_alert_routing(source, f"{scratch}/alerts", f"{scratch}/ck-a"),
+    )
+    assert_same(drone_stream.read_message_archive(spark, f"{scratch}/archive"), drone_stream.MESSAGE_ARCHIVE_SQL, tables)
+    assert_same(spark.read.parquet(f"{scratch}/alerts"), drone_stream.ALERT_ROUTING_SQL, tables)
