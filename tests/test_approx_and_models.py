@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -143,7 +144,7 @@ def test_alert_forecast_beats_zero_baseline(spark, data_dir):
     last = daily.select(F.max("day")).first()[0]
     held_out_day = last
     history = daily.where(F.col("day") < held_out_day)
-    forecast = learning.forecast_from_daily(history, held_out_day - __import__("datetime").timedelta(days=1))
+    forecast = learning.forecast_from_daily(history, held_out_day - dt.timedelta(days=1))
     actual = daily.where(F.col("day") == held_out_day).select("drone_id", F.col("alerts").alias("actual"))
     joined = forecast.join(actual, "drone_id", "left").fillna({"actual": 0})
     err = joined.select(F.avg(F.abs(F.col("forecast_alerts") - F.col("actual")))).first()[0]

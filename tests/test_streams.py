@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions import sql_parts
@@ -13,7 +14,7 @@ from curbwatch.plans import streams
 from curbwatch.sources import ticket_files
 from curbwatch.streaming import drone_state, drone_stream
 from curbwatch.streaming.topics import drain, read_topic_stream
-from tests.oracle import assert_same, duck_rows, spark_rows
+from tests.oracle import assert_same, duck_rows
 
 CASES = {
     "message_archive_stream": (streams.message_archive_stream_job, drone_stream.MESSAGE_ARCHIVE_SQL),
@@ -38,9 +39,9 @@ def test_drained_stream_matches_batch(spark, data_dir, name):
 def _split_topic(spark, tables: str, folder: str, parts: int) -> list[str]:
     """Write the topic table as ``parts`` arrival-ordered files, returned in order."""
     records = spark.read.parquet(f"{tables}/drone_messages.parquet")
-    ranked = records.withColumn("_n", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "topic_part", "msg_offset")
-    ))
+    ranked = records.withColumn(
+        "_n", F.ntile(parts).over(Window.orderBy("received_at", "topic_part", "msg_offset"))
+    )
     paths = []
     for i in range(1, parts + 1):
         path = f"{folder}/staging/part-{i}"
