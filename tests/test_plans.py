@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbwatch.operators import messages, reports, ticket_profiles, ticket_quality
 from curbwatch.plans import history
@@ -64,3 +65,20 @@ def test_csv_parse_once_per_line(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.01/ticket_csv_lines.parquet")
     plan = plan_of(ticket_files.parse_ticket_lines(lines))
     assert plan.count("from_csv(") == 1
+
+
+def test_archive_lookup_reads_only_recent_offsets(spark, scratch):
+    from curbwatch.streaming import drone_stream
+
+    rows = [("k", "normal,1,a,2020-04-01_10:11,1,L,3", "drone-data", p, o) for p in (0, 1, 2) for o in range(5)]
+    df = spark.createDataFrame(rows, "key string, value string, topic string, topic_part int, msg_offset bigint")
+    from curbwatch.operators.messages import archive_rows
+
+    archive_rows(df).withColumn("load_batch", F.lit(0).cast("long")).write.partitionBy(
+        "topic_part", "load_batch"
+    ).parquet(f"{scratch}/archive")
+    seen = drone_stream.archived_keys_since(spark, f"{scratch}/archive", [("drone-data", 1, 3)], batch_id=1)
+    plan = plan_of(seen)
+    assert "PartitionFilters: [isnotnull(topic_part" in plan and "(topic_part#" in plan
+    assert "GreaterThanOrEqual(msg_offse" in plan
+    assert sorted(r.msg_offset for r in seen.collect()) == [3, 4]
