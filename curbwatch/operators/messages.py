@@ -164,7 +164,8 @@ def malformed_message_quarantine(records: DataFrame) -> DataFrame:
 def split_malformed_messages(records: DataFrame, quarantine_target: str) -> DataFrame:
     """Append failing records to the quarantine table and return the passing ones.
 
-    The returned records are the input rows unchanged, for the next step.
+    The returned records are the passing topic records unchanged (each record
+    once), ready for the next step.
     """
     checked = decode_messages(unique_records(records))
     checked = checked.withColumn("reason", quarantine_reason(checked))
@@ -174,8 +175,10 @@ def split_malformed_messages(records: DataFrame, quarantine_target: str) -> Data
         .write.mode("append")
         .parquet(quarantine_target)
     )
-    passing = checked.where(F.col("reason").isNull()).select(*RECORD_KEY)
-    return unique_records(records).join(passing, RECORD_KEY, "left_semi")
+    kept = [c for c in records.columns if c != "value"]
+    return checked.where(F.col("reason").isNull()).select(
+        *kept, F.col("raw_value").alias("value")
+    ).select(*records.columns)
 
 
 def alert_type_variants(records: DataFrame) -> DataFrame:
@@ -507,10 +510,13 @@ approx_distinct_locations_per_drone_job = _job(approx_distinct_locations_per_dro
 
 
 def malformed_message_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write failing records to a quarantine table and the rest to a clean topic; return the quarantine."""
+    """Write failing records to a quarantine table and return it.
+
+    The passing records that :func:`split_malformed_messages` hands on are
+    left to the caller's next step.
+    """
     work = new_work_dir(spark, "message-quarantine")
-    passing = split_malformed_messages(read_messages(spark, tables_dir), f"{work}/quarantine")
-    passing.write.mode("append").parquet(f"{work}/clean")
+    split_malformed_messages(read_messages(spark, tables_dir), f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 
 

@@ -42,11 +42,14 @@ def work_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``. A local session without one gets a new
     private folder, recorded in the session so later calls share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not context_dir:
+            # Set on the session after start-up: checkpoint() needs it on the context too.
+            spark.sparkContext.setCheckpointDir(root)
+        return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="curbwatch-")

@@ -95,3 +95,11 @@ def test_usable_messages_drop_copies_and_bad_drones(spark):
     doubled = recs.unionByName(recs.where(F.col("msg_offset") == 0))
     usable = messages.usable_messages(doubled).orderBy("msg_offset").collect()
     assert [u.drone_id for u in usable] == [42, 5, 17]
+
+
+def test_split_passes_clean_records_unchanged(spark, scratch):
+    recs = _records(spark, EDGE_VALUES)
+    passing = messages.split_malformed_messages(recs.unionByName(recs), f"{scratch}/q")
+    assert passing.columns == recs.columns
+    assert sorted(r.msg_offset for r in passing.collect()) == [0, 1, 2, 3, 4]
+    assert spark.read.parquet(f"{scratch}/q").count() == 5

@@ -82,3 +82,12 @@ def test_archive_lookup_reads_only_recent_offsets(spark, scratch):
     assert "PartitionFilters: [isnotnull(topic_part" in plan and "(topic_part#" in plan
     assert "GreaterThanOrEqual(msg_offse" in plan
     assert sorted(r.msg_offset for r in seen.collect()) == [3, 4]
+
+
+def test_work_root_follows_the_session_setting(spark):
+    from curbwatch.session import new_work_dir, work_root
+
+    root = work_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert new_work_dir(spark, "x").startswith(root + "/x-")
+    assert spark.sparkContext.getCheckpointDir() is not None
