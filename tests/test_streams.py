@@ -132,3 +132,21 @@ def test_fan_out_branches_advance_independently(spark, data_dir, scratch):
     )
     assert_same(drone_stream.read_message_archive(spark, f"{scratch}/archive"), drone_stream.MESSAGE_ARCHIVE_SQL, tables)
     assert_same(spark.read.parquet(f"{scratch}/alerts"), drone_stream.ALERT_ROUTING_SQL, tables)
+
+
+def test_ticketed_locations_stream_matches_batch(spark, data_dir, scratch):
+    tables = f"{data_dir}/odd"
+    topic = f"{scratch}/topic"
+    tickets = spark.read.parquet(f"{tables}/parking_tickets.parquet")
+    for i, path in enumerate(_split_topic(spark, tables, scratch, 2)):
+        _deliver(path, topic, i)
+        drain(
+            drone_state.start_ticketed_location_violations(
+                read_topic_stream(spark, topic), tickets, f"{scratch}/locations", f"{scratch}/ck"
+            )
+        )
+    assert_same(
+        drone_state.read_ticketed_location_violations(spark, f"{scratch}/locations"),
+        messages.VIOLATIONS_AT_TICKETED_LOCATIONS_SQL,
+        tables,
+    )
