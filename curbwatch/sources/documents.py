@@ -9,9 +9,6 @@ schema for every document instead of inferring one per file, and
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,53 +81,34 @@ def write_documents(documents: DataFrame, target: str, fmt: str = "text", **opti
         documents.write.format(fmt).options(**options).mode("append").save(target)
 
 
-def _json_kind(value) -> str:
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "integer"
-    if isinstance(value, float):
-        return "float"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, list):
-        return "array"
-    return "object"
-
-
-_FIELD_TYPES = T.ArrayType(
-    T.StructType([T.StructField("field", T.StringType()), T.StructField("json_type", T.StringType())])
-)
-
-
-@F.pandas_udf(_FIELD_TYPES)
-def _field_types(bodies: pd.Series) -> pd.Series:
-    """Top-level (key, JSON type) pairs of each body; a number with '.' or an exponent is a float."""
-
-    def one(body):
-        try:
-            doc = json.loads(body)
-        except (TypeError, ValueError):
-            return []
-        if not isinstance(doc, dict):
-            return []
-        return [{"field": k, "json_type": _json_kind(v)} for k, v in doc.items()]
-
-    return bodies.map(one)
-
-
 def json_field_types(docs: DataFrame) -> DataFrame:
     """How many documents hold each top-level field with each JSON type.
 
-    Python only classifies each body's top-level values, in Arrow batches; the
-    counting is a Spark aggregate with partial counts before the shuffle.
+    Each body is parsed once as a VARIANT and exploded into its top-level
+    fields, which gives each value's JSON kind exactly (string, boolean, null,
+    object, array or number). Numbers are then split into integers and floats
+    by their text, read through a string-valued map: a float always carries a
+    fraction or an exponent. Everything runs in built-in expressions, and the
+    count aggregates partially before the shuffle.
     """
-    return (
-        docs.select(F.explode(_field_types("body")).alias("ft"))
-        .groupBy(F.col("ft.field").alias("field"), F.col("ft.json_type").alias("json_type"))
-        .agg(F.count(F.lit(1)).alias("doc_count"))
+    return docs.sparkSession.sql(
+        """
+        SELECT key AS field,
+               CASE
+                 WHEN kind = 'STRING' THEN 'string'
+                 WHEN kind = 'BOOLEAN' THEN 'boolean'
+                 WHEN kind = 'VOID' THEN 'null'
+                 WHEN kind LIKE 'OBJECT%' THEN 'object'
+                 WHEN kind LIKE 'ARRAY%' THEN 'array'
+                 WHEN from_json(body, 'map<string,string>')[key] RLIKE '[.eE]' THEN 'float'
+                 ELSE 'integer'
+               END AS json_type,
+               count(1) AS doc_count
+        FROM (SELECT body, field.key AS key, schema_of_variant(field.value) AS kind
+              FROM {docs}, LATERAL variant_explode(try_parse_json(body)) AS field)
+        GROUP BY 1, 2
+        """,
+        docs=docs.select("body"),
     )
 
 

@@ -113,3 +113,20 @@ def test_csv_line_parsing_edge_cases(spark):
     assert out[0]["fiscal_year"] == 2015
     rejects = {r["line_no"]: r["reason"] for r in ticket_files.ticket_line_rejects(df).collect()}
     assert rejects == {3: "field_count", 4: "bad_integer", 5: "empty"}
+
+
+def test_json_field_types_tell_integers_from_floats(spark):
+    # Made-up document bodies covering every JSON kind.
+    docs = spark.createDataFrame(
+        [
+            ("a", '{"x": 1, "y": 1.0, "z": 1e5, "w": "1", "v": null, "u": [1], "s": {"a": 1}, "b": true}'),
+            ("b", '{"x": "2", "big": 123456789012345678901234, "n": -3}'),
+        ],
+        "doc_id string, body string",
+    )
+    got = sorted(tuple(r) for r in documents.json_field_types(docs).collect())
+    assert got == [
+        ("b", "boolean", 1), ("big", "integer", 1), ("n", "integer", 1), ("s", "object", 1),
+        ("u", "array", 1), ("v", "null", 1), ("w", "string", 1), ("x", "integer", 1),
+        ("x", "string", 1), ("y", "float", 1), ("z", "float", 1),
+    ]
