@@ -91,3 +91,27 @@ def test_work_root_follows_the_session_setting(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert new_work_dir(spark, "x").startswith(root + "/x-")
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+def _all_jobs():
+    import importlib
+    import pkgutil
+
+    import curbwatch
+
+    jobs = {}
+    for info in pkgutil.walk_packages(curbwatch.__path__, "curbwatch."):
+        if info.name.endswith("__main__"):
+            continue
+        module = importlib.import_module(info.name)
+        for name, value in vars(module).items():
+            if name.endswith("_job") and not name.startswith("_") and callable(value):
+                jobs[f"{info.name}.{name}"] = value
+    return jobs
+
+
+@pytest.mark.parametrize("name", sorted(_all_jobs()))
+def test_no_job_evaluates_python(spark, data_dir, name):
+    df = _all_jobs()[name](spark, f"{data_dir}/sf0.001")
+    plan = plan_of(df)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
