@@ -19,7 +19,12 @@ from curbwatch.sources.documents import (
     read_history_documents,
     write_documents,
 )
-from curbwatch.sources.ticket_files import parse_ticket_lines, ticket_line_rejects, write_history
+from curbwatch.sources.ticket_files import (
+    parse_ticket_lines,
+    read_ticket_csv,
+    ticket_line_rejects,
+    write_history,
+)
 
 
 def read_history_table(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +41,17 @@ def load_ticket_lines(spark: SparkSession, lines: DataFrame, target: str) -> Dat
     return read_history_table(spark, target)
 
 
+def load_ticket_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the yearly ticket files under ``folder`` into the history table at ``target``.
+
+    Each file is read with the fixed 51-column schema, its one header line
+    skipped and malformed fields NULL; rows are tagged with the fiscal year of
+    their folder and written partitioned by it, replacing only the loaded years.
+    """
+    write_history(read_ticket_csv(spark, folder), target)
+    return read_history_table(spark, target)
+
+
 def ticket_history_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the yearly ticket files (as their line table) into the history table."""
     lines = read_table(spark, tables_dir, "ticket_csv_lines")
