@@ -70,6 +70,7 @@ def test_csv_parse_once_per_line(spark, data_dir):
 def test_archive_lookup_reads_only_recent_offsets(spark, scratch):
     from curbwatch.streaming import drone_stream
 
+    # Made-up topic records: three partitions of five offsets each.
     rows = [("k", "normal,1,a,2020-04-01_10:11,1,L,3", "drone-data", p, o) for p in (0, 1, 2) for o in range(5)]
     df = spark.createDataFrame(rows, "key string, value string, topic string, topic_part int, msg_offset bigint")
     from curbwatch.operators.messages import archive_rows

@@ -11,6 +11,7 @@ from curbwatch.streaming.history_stream import read_loaded_history, start_ticket
 from curbwatch.streaming.topics import drain
 from tests.oracle import spark_rows
 
+# Made-up ticket files below use this short header and invented rows.
 HEADER = "Summons Number,Plate ID,Registration State"
 
 
