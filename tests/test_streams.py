@@ -150,3 +150,12 @@ def test_ticketed_locations_stream_matches_batch(spark, data_dir, scratch):
         messages.VIOLATIONS_AT_TICKETED_LOCATIONS_SQL,
         tables,
     )
+
+
+def test_sink_failure_stops_the_archive(spark, data_dir, scratch):
+    blocked = f"{scratch}/archive"
+    with open(blocked, "w", encoding="utf-8") as out:
+        out.write("a file where the archive folder should be")
+    source = read_topic_stream(spark, f"{data_dir}/odd", glob="drone_messages.parquet")
+    with pytest.raises(Exception):
+        drain(drone_stream.start_message_archive(source, blocked, f"{scratch}/ck"))
