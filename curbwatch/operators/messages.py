@@ -324,40 +324,58 @@ def drone_alert_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame
     """Each drone's alerts grouped into sessions split by quiet gaps over ``gap_minutes``.
 
     An alert opens a session when the drone's previous alert is more than the
-    gap earlier. Every alert then belongs to the latest opening at or before
-    it: found within its (drone, day) chunk, or carried from earlier days
-    through a per-day summary. Sessions are then an ordinary aggregate.
+    gap earlier; every alert belongs to the latest opening at or before it.
+    Alerts are sorted within (drone, day) chunks only. One sorted pass gives
+    each alert its previous alert that day and the latest opening so far that
+    day; a per-day summary (first and last alert, latest opening) decides
+    whether a day's first alert opens a session and carries the latest
+    opening of earlier days forward. Sessions are then an ordinary aggregate.
     """
-    alerts = _alerts(usable_messages(records, ["drone_id", "message_type", "event_time"])).select(
-        "drone_id", "event_time"
-    )
-    linked = with_previous_time(alerts, ["drone_id"], "event_time")
-    opens = F.col("prev_time").isNull() | (
-        micros_between("prev_time", "event_time") > gap_minutes * 60 * 1_000_000
-    )
-    linked = linked.withColumn("_open", F.when(opens, F.col("event_time")))
-    upto = Window.partitionBy("drone_id", "_day").orderBy("event_time").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    linked = linked.withColumn("_local_open", F.max("_open").over(upto))
-    day_opens = (
-        linked.groupBy("drone_id", "_day")
-        .agg(F.max("_open").alias("_day_open"))
+    gap = gap_minutes * 60 * 1_000_000
+    t = F.col("event_time")
+    alerts = (
+        _alerts(usable_messages(records, ["drone_id", "message_type", "event_time"]))
+        .select("drone_id", "event_time")
+        .withColumn("_day", F.to_date("event_time"))
+    )
+    in_day = Window.partitionBy("drone_id", "_day").orderBy("event_time")
+    alerts = alerts.withColumn("_lag", F.lag(t).over(in_day))
+    alerts = alerts.withColumn(
+        "_local_open", F.when(F.col("_lag").isNotNull() & (micros_between("_lag", t) > gap), t)
+    ).withColumn(
+        "_latest_local_open",
+        F.max("_local_open").over(in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    by_day = Window.partitionBy("drone_id").orderBy("_day")
+    days = (
+        alerts.groupBy("drone_id", "_day")
+        .agg(
+            F.min(t).alias("_first"),
+            F.max(t).alias("_last"),
+            F.max("_local_open").alias("_day_local_open"),
+        )
+        .withColumn("_prev_last", F.lag("_last").over(by_day))
+        .withColumn(
+            "_first_opens",
+            F.col("_prev_last").isNull() | (micros_between("_prev_last", "_first") > gap),
+        )
         .withColumn(
-            "_carried_open",
-            F.max("_day_open").over(
-                Window.partitionBy("drone_id").orderBy("_day").rowsBetween(
-                    Window.unboundedPreceding, -1
-                )
-            ),
+            "_day_open",
+            F.greatest("_day_local_open", F.when(F.col("_first_opens"), F.col("_first"))),
         )
-        .select("drone_id", "_day", "_carried_open")
+        .withColumn(
+            "_carried",
+            F.max("_day_open").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .select("drone_id", "_day", "_first", "_first_opens", "_carried")
+    )
+    start = F.coalesce(
+        "_latest_local_open", F.when(F.col("_first_opens"), F.col("_first")), "_carried"
     )
     return (
-        linked.join(day_opens, ["drone_id", "_day"])
-        .withColumn("session_start", F.coalesce("_local_open", "_carried_open"))
-        .groupBy("drone_id", "session_start")
-        .agg(F.max("event_time").alias("session_end"), _count().alias("alerts"))
+        alerts.join(days, ["drone_id", "_day"])
+        .groupBy("drone_id", start.alias("session_start"))
+        .agg(F.max(t).alias("session_end"), _count().alias("alerts"))
     )
 
 
