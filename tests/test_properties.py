@@ -63,3 +63,60 @@ def test_state_report_counts_add_up(spark, data_dir):
     tickets = spark.read.parquet(f"{data_dir}/odd/parking_tickets.parquet")
     states = reports.violation_reports(tickets, reports=["state"])
     assert states.agg(F.sum("ticket_count")).first()[0] == tickets.count()
+
+
+def _csv_line(values) -> str:
+    import csv
+    import io
+
+    out = io.StringIO()
+    csv.writer(out, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(
+        ["" if v is None else v for v in values]
+    )
+    return out.getvalue()
+
+
+def _as_int(text, bits):
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+# Control characters are left out: Spark's CSV parser drops NUL inside fields.
+field_text = st.text(st.characters(blacklist_categories=("Cs", "Cc")), min_size=1, max_size=10)
+int_text = st.one_of(st.integers(min_value=-(2**40), max_value=2**40).map(str), st.sampled_from(["x", "1.5", " 7", "+3"]))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.data())
+def test_csv_parse_matches_python_csv(spark, data):
+    from curbwatch.schema import TICKET_FIELDS
+    from curbwatch.sources import ticket_files
+
+    rows = []
+    for _ in range(data.draw(st.integers(min_value=1, max_value=25))):
+        row = []
+        for _, _, kind in TICKET_FIELDS:
+            row.append(data.draw(st.one_of(st.none(), int_text if kind != "string" else field_text)))
+        rows.append(row)
+    # Made-up lines: a header, then one generated ticket per line.
+    lines = [("fy2016/gen.csv", 1, "header")] + [
+        ("fy2016/gen.csv", i + 2, _csv_line(r)) for i, r in enumerate(rows)
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    parsed = ticket_files.parse_ticket_lines(df).collect()
+    assert len(parsed) == len(rows)
+    expected = []
+    for r in rows:
+        typed = []
+        for value, (_, _, kind) in zip(r, TICKET_FIELDS):
+            if kind == "string":
+                typed.append(value)
+            else:
+                typed.append(_as_int(value, 64 if kind == "bigint" else 32))
+        expected.append(tuple(typed) + (2016,))
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted((tuple(p) for p in parsed), key=key) == sorted(expected, key=key)
