@@ -120,3 +120,25 @@ def test_csv_parse_matches_python_csv(spark, data):
         expected.append(tuple(typed) + (2016,))
     key = lambda t: tuple((x is None, str(x)) for x in t)
     assert sorted((tuple(p) for p in parsed), key=key) == sorted(expected, key=key)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(st.sampled_from(list("ab,_:-0123456789 ")) , max_size=40),
+                          st.text(max_size=30)), min_size=1, max_size=80))
+def test_any_wire_text_decodes_without_error(spark, values):
+    # Made-up wire values, most of them malformed.
+    records = spark.createDataFrame(
+        [("k", v, "t", 0, i, None) for i, v in enumerate(values)],
+        "key string, value string, topic string, topic_part int, msg_offset bigint, received_at timestamp_ntz",
+    )
+    rows = {r.msg_offset: r for r in messages.archive_rows(records).collect()}
+    for i, v in enumerate(values):
+        r = rows[i]
+        assert r.is_valid == (v is not None and v.count(",") >= 6)
+        assert r.message_type == (None if v is None else v.split(",")[0])
+        if r.is_valid:
+            parts = v.split(",")
+            assert (r.minute_stamp, r.image_id, r.location, r.drone_id) == tuple(parts[-4:])
+            assert r.violation_description == ",".join(parts[2:-4])
+        else:
+            assert r.drone_id is None and r.event_time is None
