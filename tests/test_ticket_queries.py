@@ -45,3 +45,21 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     job, sql = CASES[name]
     tables = f"{data_dir}/{folder}"
     assert_same(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("report,sql_keys", [
+    ("make_color", "vehicle_make AS key_1, vehicle_color AS key_2"),
+    ("plate", "plate_id AS key_1, CAST(NULL AS VARCHAR) AS key_2"),
+])
+def test_preview_of_other_reports(spark, data_dir, report, sql_keys):
+    tables = f"{data_dir}/odd"
+    tickets = spark.read.parquet(f"{tables}/parking_tickets.parquet")
+    having = "HAVING count(*) > 3 AND count(*) NOT IN (12, 39)" if report == "plate" else ""
+    group = "plate_id" if report == "plate" else "vehicle_make, vehicle_color"
+    sql = f"""
+    SELECT CAST(row_number() OVER (ORDER BY ticket_count DESC, key_1 ASC NULLS LAST, key_2 ASC NULLS LAST)
+                AS INTEGER) AS rank, key_1, key_2, ticket_count
+    FROM (SELECT {sql_keys}, count(*) AS ticket_count FROM parking_tickets GROUP BY {group} {having})
+    ORDER BY rank LIMIT 7
+    """
+    assert_same(reports.report_preview(tickets, report=report, n=7), sql, tables)
