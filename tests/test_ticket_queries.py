@@ -63,3 +63,29 @@ def test_preview_of_other_reports(spark, data_dir, report, sql_keys):
     ORDER BY rank LIMIT 7
     """
     assert_same(reports.report_preview(tickets, report=report, n=7), sql, tables)
+
+
+def test_parameters_change_results_as_stated(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    tickets = spark.read.parquet(f"{tables}/parking_tickets.parquet")
+    assert_same(
+        ticket_profiles.tickets_by_year_state(tickets, years=[2015, 2017]),
+        ticket_profiles.TICKETS_BY_YEAR_STATE_SQL.replace("GROUP BY ALL", "WHERE fiscal_year IN (2015, 2017) GROUP BY ALL"),
+        tables,
+    )
+    assert_same(
+        ticket_profiles.plate_state_repeat_offenders(tickets, min_tickets=10),
+        ticket_profiles.PLATE_STATE_REPEAT_OFFENDERS_SQL.replace("> 3", "> 10"),
+        tables,
+    )
+    assert_same(
+        ticket_profiles.top_plates_per_state(tickets, k=2),
+        ticket_profiles.TOP_PLATES_PER_STATE_SQL.replace("rank <= 10", "rank <= 2"),
+        tables,
+    )
+    by_year = reports.violation_reports_by_year(tickets, years=[2016])
+    assert_same(
+        by_year,
+        "SELECT * FROM (" + reports.VIOLATION_REPORTS_BY_YEAR_SQL + ") WHERE fiscal_year = 2016",
+        tables,
+    )
