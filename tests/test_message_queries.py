@@ -33,3 +33,17 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     job, sql = CASES[name]
     tables = f"{data_dir}/{folder}"
     assert_same(job(spark, tables), sql, tables)
+
+
+def test_parameters_change_results_as_stated(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    records = spark.read.parquet(f"{tables}/drone_messages.parquet")
+    checks = [
+        (m.drone_alert_sessions(records, gap_minutes=10), m.DRONE_ALERT_SESSIONS_SQL.replace("INTERVAL 30 MINUTE", "INTERVAL 10 MINUTE")),
+        (m.drone_idle_gaps(records, threshold_minutes=120), m.DRONE_IDLE_GAPS_SQL.replace("INTERVAL 60 MINUTE", "INTERVAL 120 MINUTE")),
+        (m.late_message_report(records, threshold_seconds=60), m.LATE_MESSAGE_REPORT_SQL.replace("> 300", "> 60")),
+        (m.violation_hotspots(records, k=5), m.VIOLATION_HOTSPOTS_SQL.replace("LIMIT 20", "LIMIT 5")),
+        (m.latest_alerts_per_drone(records, k=1), m.LATEST_ALERTS_PER_DRONE_SQL.replace("rank <= 3", "rank <= 1")),
+    ]
+    for df, sql in checks:
+        assert_same(df, sql, tables)
