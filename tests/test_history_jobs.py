@@ -130,3 +130,16 @@ def test_json_field_types_tell_integers_from_floats(spark):
         ("u", "array", 1), ("v", "null", 1), ("w", "string", 1), ("x", "integer", 1),
         ("x", "string", 1), ("y", "float", 1), ("z", "float", 1),
     ]
+
+
+def test_year_replace_with_empty_reload_empties_the_year(spark, data_dir, scratch):
+    tickets = spark.read.parquet(f"{data_dir}/odd/parking_tickets.parquet")
+    target = f"{scratch}/history"
+    ticket_files.write_history(tickets, target)
+    empty = tickets.where(F.lit(False))
+    ticket_files.replace_history_year(empty, target, 2015)
+    ticket_files.replace_history_year(empty, target, 2015)
+    after = history.read_history_table(spark, target)
+    assert after.where(F.col("fiscal_year") == 2015).count() == 0
+    others = tickets.where(F.col("fiscal_year") != 2015)
+    assert spark_rows(after) == spark_rows(others)
