@@ -159,3 +159,14 @@ def test_sink_failure_stops_the_archive(spark, data_dir, scratch):
     source = read_topic_stream(spark, f"{data_dir}/odd", glob="drone_messages.parquet")
     with pytest.raises(Exception):
         drain(drone_stream.start_message_archive(source, blocked, f"{scratch}/ck"))
+
+
+def test_alert_rate_stream_matches_batch(spark, data_dir, scratch):
+    tables = f"{data_dir}/odd"
+    topic = f"{scratch}/topic"
+    for i, path in enumerate(_split_topic(spark, tables, scratch, 2)):
+        _deliver(path, topic, i)
+        drain(drone_state.start_alert_rate_10min(read_topic_stream(spark, topic), f"{scratch}/rate", f"{scratch}/ck"))
+    assert_same(
+        drone_state.read_alert_rate_10min(spark, f"{scratch}/rate"), messages.ALERT_RATE_BY_DRONE_10MIN_SQL, tables
+    )
