@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import decontamination, packing, repetition, token_counts, token_files
+from curbwatch.llm import decontamination, near_duplicates, packing, repeats, repetition, token_counts, token_files
 from curbwatch.llm.tokens import tokenizer_path
 from curbwatch.session import new_work_dir, read_table
 
@@ -25,6 +25,12 @@ def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repetition.repetition_measures(read_table(spark, tables_dir, "documents"))
 
 
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier, as counts and a digest."""
+    cleaned = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in every document, and whether they condemn it."""
     hits = decontamination.find_hits(
@@ -51,6 +57,11 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it represents the group."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
 def cached_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, through a cache that starts empty."""
     return token_counts.count_tokens(
