@@ -24,7 +24,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,6 +174,14 @@ def automata(items: DataFrame, window: int) -> Iterator[Automaton]:
     yield Automaton(block, window)
 
 
+def replaced(batch: pa.RecordBatch, columns: dict[str, list]) -> pa.RecordBatch:
+    """The batch with new values in some columns; the others pass untouched."""
+    for name, values in columns.items():
+        at = batch.schema.get_field_index(name)
+        batch = batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
+    return batch
+
+
 def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the columns of ``HIT_FIELDS``: number of words, hit spans, item ids."""
     found = docs.drop(*HIT_FIELDS).withColumns(
@@ -187,19 +195,19 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFr
     for automaton in automata(items, window):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
-        def streamed(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def streamed(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                before = (batch[name].to_pylist() for name in list(HIT_FIELDS)[1:])
                 rows = []
-                for text, spans, ids in zip(batch["text"], batch["benchmark_spans"], batch["benchmark_items"]):
+                for text, spans, ids in zip(batch["text"].to_pylist(), *before):
                     words = normal_words(text)
                     new_spans, new_ids = shared.value.hits(words)
-                    if len(spans):
-                        new_spans = merged([*new_spans, *((s["first"], s["last"]) for s in spans)])
-                    rows.append((len(words), new_spans, sorted(new_ids.union(ids))))
-                columns = zip(*rows) if rows else ([], [], [])
-                yield batch.assign(**{name: list(column) for name, column in zip(HIT_FIELDS, columns)})
+                    spans = merged([*new_spans, *((span["first"], span["last"]) for span in spans)])
+                    spans = [{"first": first, "last": last} for first, last in spans]
+                    rows.append((len(words), spans, sorted(new_ids.union(ids))))
+                yield replaced(batch, dict(zip(HIT_FIELDS, zip(*rows))) if rows else {})
 
-        found = found.mapInPandas(streamed, schema)
+        found = found.mapInArrow(streamed, schema)
     return found
 
 
@@ -226,14 +234,13 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
 def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without contaminated documents, and without long hits in the others."""
     clean = find_hits(docs, items, window).where(~is_contaminated())
-    kept = docs.drop(*HIT_FIELDS)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch["text"], batch["benchmark_spans"]):
+            for text, spans in zip(batch["text"].to_pylist(), batch["benchmark_spans"].to_pylist()):
                 long = [(s["first"], s["last"]) for s in spans if s["last"] - s["first"] >= MAX_SPAN_WORDS]
                 texts.append(cut_spans(text, long) if long else text)
-            yield batch.assign(text=texts)[kept.columns]
+            yield replaced(batch, {"text": texts})
 
-    return clean.mapInPandas(cut, kept.schema)
+    return clean.mapInArrow(cut, clean.schema).drop(*HIT_FIELDS)

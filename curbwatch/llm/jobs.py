@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import decontamination, near_duplicates, packing, repeats, repetition, token_counts, token_files
+from curbwatch.llm import (
+    boilerplate,
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    repeats,
+    repetition,
+    token_counts,
+    token_files,
+)
 from curbwatch.llm.tokens import tokenizer_path
 from curbwatch.session import new_work_dir, read_table
 
+# Stands in for the secret that a deployment passes to ``pseudonymise``.
+DEMONSTRATION_KEY = "replace-me"
+
 
 def pack_by_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents packed into sequences, with a checksum of their token ids."""
@@ -69,3 +83,22 @@ def cached_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         tokenizer_path("piece_bpe_32k.model"),
         new_work_dir(spark, "token-counts"),
     )
+
+
+def personal_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with personal data under format-preserving pseudonyms."""
+    changed = pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), DEMONSTRATION_KEY)
+    return changed.select("doc_id", "text", "n_replaced")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity and verdict of every document under a model of the trusted ones."""
+    return language_model.quality_verdicts(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    )
+
+
+def boilerplate_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without later copies of lines that many sites share."""
+    cleaned = boilerplate.remove_boilerplate(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
