@@ -126,7 +126,11 @@ class Automaton:
         spans: list[tuple[int, int]] = []
         found: set[str] = set()
         # Every hit starts like a piece of an item: without one there is no need to stream.
-        if not self.shortest or not np.isin(window_hashes(hash_words(words), self.shortest), self.starts).any():
+        if not self.shortest:
+            return spans, found
+        starts = window_hashes(hash_words(words), self.shortest)
+        at = np.minimum(np.searchsorted(self.starts, starts), len(self.starts) - 1)
+        if not (self.starts[at] == starts).any():
             return spans, found
         state = length = 0
         for at, word in enumerate(words):

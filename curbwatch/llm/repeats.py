@@ -59,7 +59,9 @@ def level_rows(text: str | None, places: np.ndarray | None, length: int, window:
         return np.zeros(0, np.int64), hashes[:0]
     open_windows = np.arange(len(hashes) - window + 1)
     if places is not None:
-        open_windows = open_windows[np.isin(chosen(hashes, length // 2, window), places)]
+        repeated = np.zeros(len(hashes), bool)
+        repeated[places] = True
+        open_windows = open_windows[repeated[chosen(hashes, length // 2, window)]]
     starts = open_windows if length == window else np.unique(chosen(hashes, length, window)[open_windows])
     return starts, window_hashes(hashes, length)[starts]
 
