@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ HELD_OUT_PERCENT = 10
 KEPT_QUANTILE = 0.995
 BROADCAST_ROWS = 4_000_000
 MEMO_WORDS = 1_000_000
+NO_ID = -(1 << 63)
 
 PAIRS_SCHEMA = "shard int, pairs binary, counts binary"
 
@@ -154,59 +156,69 @@ def word_tables(pair_counts: DataFrame, size: int, unknown_types: int) -> WordTa
 
 
 def log_probabilities(docs: DataFrame, ids: dict[bytes, int], tables: WordTables, pair_counts: DataFrame, shards: int) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``log_p``, the sum over the document's words."""
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((ids, tables))
-    sent = "shard int, doc_ids binary, sizes binary, pairs binary, missing_id boolean"
+    """``doc_id``, ``n_words`` and ``log_p``, the sum over the document's words.
+
+    A batch of documents sends one row to each shard and gets one back, so the number
+    of rows does not grow with documents times shards.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((ids, tables))
+    sent = "shard int, batch bigint, owners binary, sizes binary, pairs binary"
+    back = "batch bigint, doc_ids binary, owners binary, sizes binary, log_p binary"
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs with an unknown word are scored here and leave as sums in shard -1."""
+        """Pairs with an unknown word are scored here and leave as sums for shard -1."""
         ids, tables = shared.value
-        for batch in batches:
-            for missing, part in batch.groupby(batch["doc_id"].isna()):
-                doc_ids = part["doc_id"].fillna(0).to_numpy(np.int64)
-                coded = [coded_pairs(text, ids) for text in part["text"]]
-                owners = np.repeat(np.arange(len(coded)), [len(pairs) for pairs in coded])
-                pairs = np.concatenate(coded)
-                first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-                local = (first == 0) | (second == 0)
-                counts = np.where(first == 0, tables.after_unknown[second], tables.before_unknown[first])[local]
-                sums = np.bincount(owners[local], tables.log_probability(pairs[local], counts), len(coded))
-                sizes = np.bincount(owners, minlength=len(coded)).astype(np.uint32)
-                rows = [(-1, doc_ids.tobytes(), sizes.tobytes(), sums.tobytes(), missing)]
-                pairs, owners = pairs[~local], owners[~local]
-                order, numbers, starts = by_shard(pairs, shards)
-                pairs, owners = pairs[order], owners[order]
-                for number, a, b in zip(numbers, starts, starts[1:]):
-                    own, sizes = np.unique(owners[a:b], return_counts=True)
-                    sizes = sizes.astype(np.uint32)
-                    rows.append((number, doc_ids[own].tobytes(), sizes.tobytes(), pairs[a:b].tobytes(), missing))
-                yield pd.DataFrame(rows, columns=["shard", "doc_ids", "sizes", "pairs", "missing_id"])
+        number = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches, number):
+            coded = [coded_pairs(text, ids) for text in batch["text"]]
+            sizes = np.array([len(pairs) for pairs in coded], np.uint32)
+            owners = np.repeat(np.arange(len(coded), dtype=np.uint32), sizes)
+            pairs = np.concatenate(coded)
+            first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
+            local = (first == 0) | (second == 0)
+            counts = np.where(first == 0, tables.after_unknown[second], tables.before_unknown[first])[local]
+            sums = np.bincount(owners[local], tables.log_probability(pairs[local], counts), len(coded))
+            doc_ids = batch["doc_id"].fillna(NO_ID).to_numpy(np.int64)
+            rows = [(-1, number, doc_ids.tobytes(), sizes.tobytes(), sums.tobytes())]
+            pairs, owners = pairs[~local], owners[~local]
+            order, numbers, starts = by_shard(pairs, shards)
+            pairs, owners = pairs[order], owners[order]
+            for shard, a, b in zip(numbers, starts, starts[1:]):
+                own, sizes = np.unique(owners[a:b], return_counts=True)
+                rows.append((shard, number, own.tobytes(), sizes.astype(np.uint32).tobytes(), pairs[a:b].tobytes()))
+            yield pd.DataFrame(rows, columns=["shard", "batch", "owners", "sizes", "pairs"])
 
     def scored(key: tuple, documents: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         known = np.frombuffer(b"".join(model["pairs"]), np.uint32)
         counts = np.append(np.frombuffer(b"".join(model["counts"]), np.uint32), np.uint32(0))
         out = []
         for row in documents.itertuples():
-            doc_ids, sizes = np.frombuffer(row.doc_ids, np.int64), np.frombuffer(row.sizes, np.uint32)
             if key[0] < 0:
-                words, log_p = sizes, np.frombuffer(row.pairs, np.float64)
-            else:
-                pairs = np.frombuffer(row.pairs, np.uint32)
-                at = np.searchsorted(known, pairs)
-                found = np.append(known, np.uint32(0))[at] == pairs
-                values = shared.value[1].log_probability(pairs, np.where(found, counts[at], 0))
-                starts = np.cumsum(sizes, dtype=np.int64) - sizes
-                words, log_p = np.zeros(len(sizes), int), np.add.reduceat(values, starts)
-            out.append(pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "n_words": words, "log_p": log_p}))
-            if row.missing_id:
-                out[-1]["doc_id"] = pd.NA
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_words": [], "log_p": []})
-
-    schema = "doc_id bigint, n_words bigint, log_p double"
+                out.append((row.batch, row.owners, b"", row.sizes, row.pairs))
+                continue
+            pairs, sizes = np.frombuffer(row.pairs, np.uint32), np.frombuffer(row.sizes, np.uint32)
+            at = np.searchsorted(known, pairs)
+            found = np.append(known, np.uint32(0))[at] == pairs
+            values = shared.value[1].log_probability(pairs, np.where(found, counts[at], 0))
+            sums = np.add.reduceat(values, np.cumsum(sizes, dtype=np.int64) - sizes)
+            out.append((row.batch, b"", row.owners, b"", sums.tobytes()))
+        return pd.DataFrame(out, columns=["batch", "doc_ids", "owners", "sizes", "log_p"])
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        """Add up what all shards say about one batch of documents."""
+        own = rows["doc_ids"].str.len() > 0
+        head = rows[own].iloc[0]
+        log_p = np.frombuffer(head.log_p, np.float64).copy()
+        for row in rows[~own].itertuples():
+            log_p[np.frombuffer(row.owners, np.uint32)] += np.frombuffer(row.log_p, np.float64)
+        sizes = np.frombuffer(head.sizes, np.uint32)
+        return pd.DataFrame({"doc_id": np.frombuffer(head.doc_ids, np.int64), "n_words": sizes, "log_p": log_p})
+
     parts = docs.select("doc_id", "text").mapInPandas(packed, sent).groupBy("shard")
-    sums = parts.cogroup(pair_counts.groupBy("shard")).applyInPandas(scored, schema)
-    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_p").alias("log_p"))
+    scores = parts.cogroup(pair_counts.groupBy("shard")).applyInPandas(scored, back)
+    sums = scores.groupBy("batch").applyInPandas(summed, "doc_id bigint, n_words bigint, log_p double")
+    totals = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_p").alias("log_p"))
+    return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
