@@ -3,7 +3,8 @@
 A document is its set of two-word shingles. Documents with equal sets are one node.
 MinHash values in bands propose pairs of nodes; the same values, folded into a
 bitmap of parities (an odd sketch), sort out most pairs below the similarity by the
-number of differing bits; and the full sets decide. Links are merged into components.
+number of differing bits; a parity bitmap of the whole set rules out more; and the full
+sets decide. Links are merged into components.
 
 A bucket can hold a third of all nodes, so its pairs are not all built. First each
 node is compared with the most similar leader of its buckets, which merges almost
@@ -38,12 +39,16 @@ SHINGLE_WORDS = 2
 MIN_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5
 SKETCH_BITS = 512
+# Bits of the parity bitmap of a whole set. Bitmaps never differ in more bits than the
+# sets do in shingles, which rules pairs out for certain.
+PARITY_BITS = 1024
 # Two sketches of sets at the lowest linked similarity differ in 57 bits on average, with
 # a standard deviation of 8.5. Pairs beyond five deviations are left out.
 MAX_DIFFERENT_BITS = 100
 
 SIGNATURE_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>, sketch array<bigint>"
+    "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>, "
+    "sketch array<bigint>, parity array<bigint>"
 )
 ORDERS = np.random.default_rng(20).integers(0, 1 << 32, (2, BANDS * BAND_ROWS, 1), np.uint32)
 FACTORS, SHIFTS = ORDERS[0] | np.uint32(1), ORDERS[1]
@@ -65,19 +70,24 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return smallest[:, 0].astype(np.uint64)
 
 
+def parities(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap of which places an odd number of the hashes falls on."""
+    odd = np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signature(text: str | None) -> tuple:
-    """Set size, set digest, band buckets and odd sketch of one text."""
+    """Set size, set digest, band buckets, odd sketch and parity bitmap of one text."""
     shingles = shingle_set(text)
     if not len(shingles):
-        return 0, None, [], []
+        return 0, None, [], [], []
     samples = min_hashes(shingles)
     buckets = np.arange(BANDS, dtype=np.uint64)
     for column in samples.reshape(BANDS, BAND_ROWS).T:
         buckets = buckets * STEP + column
-    bits = mix(samples + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
-    parity = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) % 2
-    sketch = np.packbits(parity.astype(np.uint8)).view(np.int64)
-    return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), mix(buckets).astype(np.int64), sketch
+    sketch = parities(mix(samples + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32))), SKETCH_BITS)
+    digest = xxhash.xxh3_128_digest(shingles.tobytes())
+    return len(shingles), digest, mix(buckets).astype(np.int64), sketch, parities(shingles, PARITY_BITS)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -98,43 +108,49 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def different_bits(a: str, b: str) -> Column:
-    """Number of bits in which two sketch columns differ."""
-    words = (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
-    return reduce(lambda x, y: x + y, words)
+def different_bits(column: str, size: int) -> Column:
+    """Number of bits in which a bitmap of nodes a and b differs."""
+    a, b = F.col(f"a_{column}"), F.col(f"b_{column}")
+    return reduce(lambda x, y: x + y, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(size // 64)))
 
 
 def may_link() -> Column:
-    """Whether sizes and sketches of nodes a and b leave a link possible."""
+    """Whether sizes and bitmaps of nodes a and b leave a link possible."""
     small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    return (small * 100 >= large * MIN_PERCENT) & (different_bits("a_sketch", "b_sketch") <= MAX_DIFFERENT_BITS)
+    most = (F.col("a_size") + F.col("b_size")) * (100 - MIN_PERCENT)
+    return (
+        (small * 100 >= large * MIN_PERCENT)
+        & (different_bits("sketch", SKETCH_BITS) <= MAX_DIFFERENT_BITS)
+        & (different_bits("parity", PARITY_BITS) * (100 + MIN_PERCENT) <= most)
+    )
 
 
-def named(nodes: DataFrame, side: str) -> DataFrame:
-    """Node columns under the name of one side of a pair; the bucket stays."""
-    return nodes.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "sketch", "label")))
+def side(nodes: DataFrame, name: str) -> DataFrame:
+    """Node columns under the name of one side of a pair; a bucket stays."""
+    return nodes.select(*(F.col(c).alias(c if c == "bucket" else f"{name}_{c}") for c in nodes.columns))
 
 
-def leader_pairs(members: DataFrame) -> DataFrame:
+def leader_pairs(members: DataFrame, facts: DataFrame) -> DataFrame:
     """Each node with the most similar leader, or smallest node, of its buckets."""
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("node"))
-    leaders = named(members.join(leaders, ["bucket", "node"]), "a")
-    pairs = named(members, "b").join(leaders, "bucket").where("a_node < b_node").where(may_link())
-    best = F.min_by("a_node", different_bits("a_sketch", "b_sketch"))
-    return pairs.groupBy("b_node").agg(best.alias("a_node")).select("a_node", "b_node")
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("a_node"))
+    pairs = side(members, "b").join(leaders, "bucket").where("a_node < b_node").select("a_node", "b_node").distinct()
+    near = pairs.join(side(facts, "a"), "a_node").join(side(facts, "b"), "b_node").where(may_link())
+    best = F.min_by("a_node", different_bits("sketch", SKETCH_BITS))
+    return near.groupBy("b_node").agg(best.alias("a_node")).select("a_node", "b_node")
 
 
-def open_pairs(members: DataFrame) -> DataFrame:
+def open_pairs(members: DataFrame, facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs that share a bucket and may link but lie in different components.
 
     One node of each pair is outside its bucket's largest component.
     """
-    sizes = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    labelled = members.join(labels, "node")
+    sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("label", "n").alias("main"), F.count("*").alias("labels"))
-    split = largest.where("labels > 1").select("bucket", "main")
-    outside = named(members.join(split, "bucket").where("label != main"), "a")
-    pairs = outside.join(named(members, "b"), "bucket").where("a_label != b_label").where(may_link())
-    bits = different_bits("a_sketch", "b_sketch")
+    mixed = stored(labelled.join(largest.where("labels > 1"), "bucket").join(facts, "node"), "mixed-buckets")
+    outside = side(mixed.where("label != main"), "a")
+    pairs = outside.join(side(mixed, "b"), "bucket").where("a_label != b_label").where(may_link())
+    bits = different_bits("sketch", SKETCH_BITS)
     return pairs.groupBy("a_node", "b_node", "b_label").agg(F.min(bits).alias("bits"))
 
 
@@ -160,8 +176,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch.loc[keep, ["a_node", "b_node"]]
 
     sides = pairs.select("a_node", "b_node")
-    for side in "ab":
-        sides = sides.join(sets.select(F.col("node").alias(f"{side}_node"), F.col("shingles").alias(side)), f"{side}_node")
+    for name in "ab":
+        own = sets.select(F.col("node").alias(f"{name}_node"), F.col("shingles").alias(name))
+        sides = sides.join(own, f"{name}_node")
     return sides.mapInPandas(linked, "a_node bigint, b_node bigint")
 
 
@@ -197,16 +214,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = signed.withColumnRenamed("doc_id", "node").join(nodes, ["set_digest", "node"])
     placed = distinct.select(F.explode("buckets").alias("bucket"), "node")
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    facts = distinct.select("node", F.col("n_shingles").alias("size"), "sketch")
-    members = stored(placed.join(shared, "bucket").join(facts, "node"), "shared-buckets")
+    members = stored(placed.join(shared, "bucket"), "shared-buckets")
+    facts = distinct.select("node", F.col("n_shingles").alias("size"), "sketch", "parity")
 
     labels = stored(members.select("node", F.col("node").alias("label")).distinct(), "labels")
-    pairs = stored(leader_pairs(members.join(labels, "node")), "pairs")
+    pairs = stored(leader_pairs(members, facts), "pairs")
     labels = stored(merged_labels(labels, confirmed(pairs, docs)), "labels")
-    pairs = stored(open_pairs(members.join(labels, "node")), "pairs")
-    best = pairs.groupBy("a_node", "b_label").agg(F.min_by("b_node", "bits").alias("b_node"))
+    pairs = open_pairs(members, facts, labels)
+    best = stored(pairs.groupBy("a_node", "b_label").agg(F.min_by("b_node", "bits").alias("b_node")), "pairs")
     labels = stored(merged_labels(labels, confirmed(best, docs)), "labels")
-    pairs = stored(open_pairs(members.join(labels, "node")), "pairs")
+    pairs = stored(open_pairs(members, facts, labels), "pairs")
     labels = merged_labels(labels, confirmed(pairs, docs))
 
     grouped = nodes.join(labels, "node", "left").select("set_digest", F.coalesce("label", "node").alias("group"))
