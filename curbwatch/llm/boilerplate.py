@@ -53,11 +53,11 @@ def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         F.approx_count_distinct("source", DEVIATION).alias("sites")
     )
     margin = 3 * DEVIATION * min_sites
-    sure = sketched.where(F.col("sites") > min_sites + margin).select("line_hash")
     near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin)
     pairs = lines.join(near, "line_hash", "left_semi").select("line_hash", "source").distinct()
-    exact = pairs.groupBy("line_hash").agg(F.count("source").alias("sites")).where(F.col("sites") >= min_sites)
-    return sure.unionByName(exact.select("line_hash"))
+    exact = pairs.groupBy("line_hash").agg(F.count("source").alias("exact_sites"))
+    sites = F.coalesce("exact_sites", "sites")
+    return sketched.join(exact, "line_hash", "left").where(sites >= min_sites).select("line_hash")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
