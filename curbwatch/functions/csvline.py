@@ -12,17 +12,16 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curbwatch.functions.columns import as_column, decimal_integer
 from curbwatch.schema import TICKET_FIELDS
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
-# All 51 fields as text, the schema every CSV read starts from.
-TEXT_FIELDS_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for _, name, _ in TICKET_FIELDS])
+# All 51 fields as text, the schema every line is read with.
 _TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for _, name, _ in TICKET_FIELDS)
-# A quoted field, doubled quotes included; removing these leaves only separators.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# Quoted text; a doubled quote is the end of one match and the start of the next. Removing
+# these leaves only separators.
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 def parsed_line(line: Column | str) -> Column:
@@ -40,22 +39,6 @@ def typed_fields(parsed: Column) -> list[Column]:
     return columns
 
 
-def ticket_fields(line: Column | str) -> list[Column]:
-    """The 51 ticket columns of a data line, named and typed.
-
-    Missing trailing fields are NULL and fields past the 51st are ignored. An
-    empty field is NULL; other text is kept exactly. Integer columns are NULL
-    unless their field is a decimal integer in range.
-    """
-    parsed = F.from_csv(as_column(line), _TEXT_SCHEMA, CSV_OPTIONS)
-    columns = []
-    for _, name, kind in TICKET_FIELDS:
-        text = parsed.getField(name)
-        value = text if kind == "string" else decimal_integer(text, kind)
-        columns.append(value.alias(name))
-    return columns
-
-
 def field_count(line: Column | str) -> Column:
     """Number of fields of a CSV line, counting commas outside quoted fields."""
     unquoted = F.regexp_replace(as_column(line), _QUOTED_FIELD, "")

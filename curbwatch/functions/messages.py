@@ -27,6 +27,11 @@ def type_field(value: Column | str) -> Column:
     return F.substring_index(as_column(value), ",", 1)
 
 
+def event_hour(event_time: Column | str) -> Column:
+    """The start of a zone-free stamp's hour, cut as text so no session zone shifts it."""
+    return F.concat(F.substring(as_column(event_time).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def is_alert(value: Column | str, alert_types: tuple[str, ...] = ALERT_TYPES) -> Column:
     """Exact, case-sensitive alert test on the type field; NULL values are not alerts."""
     return F.coalesce(type_field(value).isin(*alert_types), F.lit(False))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from curbwatch.session import read_history, work_root
 
-MAX_ROUNDS = 200
-
 
 def precinct_links(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)``: every precinct seen, and links in both directions."""
@@ -35,12 +33,12 @@ def precinct_links(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node number reachable from each node."""
     work_root(nodes.sparkSession)
     edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges.src == labels.node).select(
             F.col("dst").alias("node"), "label"
         )
@@ -60,8 +58,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 

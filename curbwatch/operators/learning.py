@@ -130,40 +130,40 @@ def daily_alerts(records: DataFrame) -> DataFrame:
     )
 
 
-def forecast_from_daily(daily: DataFrame, last_day, window_days: int = 7, half_life_days: float = 3.0) -> DataFrame:
+def forecast_from_daily(daily: DataFrame, last_day, half_life_days: float = 3.0) -> DataFrame:
     """Next-day alert forecast per drone from daily counts up to ``last_day``.
 
-    The forecast is an exponentially weighted mean of the last ``window_days``
-    days (days without alerts count as 0), newer days weighing more.
+    The forecast is an exponentially weighted mean of all days since the first one in
+    ``daily``; days without alerts count as 0, and newer days weigh more. Days after
+    ``last_day`` come from wrong clocks and are ignored.
     """
     last = last_day if isinstance(last_day, Column) else F.lit(last_day)
     age = F.datediff(last, F.col("day"))
-    weight = F.pow(F.lit(0.5), age / F.lit(half_life_days))
-    total_weight = sum(0.5 ** (a / half_life_days) for a in range(window_days))
-    recent = daily.where((age >= 0) & (age < window_days))
-    drones = daily.select("drone_id").distinct()
-    sums = recent.groupBy("drone_id").agg(
-        F.sum(F.col("alerts") * weight).alias("_weighted"), F.sum("alerts").alias("recent_alerts")
+    decay = 0.5 ** (1 / half_life_days)
+    past = daily.where(age >= 0)
+    days = past.agg(F.max(age)).first()[0]
+    total_weight = (1 - decay ** ((days or 0) + 1)) / (1 - decay)
+    sums = past.groupBy("drone_id").agg(
+        F.sum(F.col("alerts") * F.pow(F.lit(decay), age)).alias("weighted"),
+        F.sum(F.when(age < 7, F.col("alerts"))).alias("recent"),
     )
-    return drones.join(sums, "drone_id", "left").select(
+    return daily.select("drone_id").distinct().join(sums, "drone_id", "left").select(
         "drone_id",
         F.date_add(last, 1).alias("forecast_day"),
-        (F.coalesce("_weighted", F.lit(0.0)) / F.lit(total_weight)).alias("forecast_alerts"),
-        F.coalesce("recent_alerts", F.lit(0)).cast("bigint").alias("alerts_last_7_days"),
+        (F.coalesce("weighted", F.lit(0.0)) / F.lit(total_weight)).alias("forecast_alerts"),
+        F.coalesce("recent", F.lit(0)).cast("bigint").alias("alerts_last_7_days"),
     )
 
 
 def alert_volume_forecast(records: DataFrame) -> DataFrame:
-    """Per drone, the forecast alert count for the day after the latest event day.
+    """Per drone, the forecast alert count for the day after the latest arrival.
 
-    The daily counts (one row per drone and day) are checkpointed to the work
-    folder, so the latest day and the forecast read that small table instead of
-    decoding the topic twice.
+    The daily counts (one row per drone and day) are checkpointed to the work folder, so
+    the forecast reads that small table instead of decoding the topic again.
     """
     work_root(records.sparkSession)
-    daily = daily_alerts(records).checkpoint()
-    last_day = daily.select(F.max("day")).scalar()
-    return forecast_from_daily(daily, last_day)
+    last_day = records.agg(F.to_date(F.max("received_at"))).first()[0]
+    return forecast_from_daily(daily_alerts(records).checkpoint(), last_day)
 
 
 def ticket_geo_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

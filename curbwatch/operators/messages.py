@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import sql_parts as sq
 from curbwatch.functions.columns import once_per_row
-from curbwatch.functions.messages import decoded_fields, known_drone, location_label, type_field
+from curbwatch.functions.messages import decoded_fields, event_hour, known_drone, location_label, type_field
 from curbwatch.operators.ranking import top_k, top_k_per_group
 from curbwatch.schema import ALERT_TYPES, ARCHIVE_COLUMNS, MESSAGE_TYPES
 from curbwatch.session import new_work_dir, read_history, read_messages
@@ -399,7 +399,7 @@ def messages_per_drone_hour(records: DataFrame) -> DataFrame:
         usable_messages(records, ["drone_id", "message_type", "event_time"])
         .groupBy(
             "drone_id",
-            F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
+            event_hour("event_time").alias("window_start"),
             "message_type",
         )
         .agg(_count().alias("messages"))

@@ -89,22 +89,6 @@ def domain_columns(tickets: DataFrame) -> DataFrame:
     return keep_columns_except(tickets, DOMAIN_DROPPED_COLUMNS)
 
 
-def count_filter(
-    counts: DataFrame,
-    count_col: str = "ticket_count",
-    above: int | None = None,
-    excluded: Iterable[int] = (),
-) -> DataFrame:
-    """Keep groups whose count is above ``above`` and not one of ``excluded`` (a HAVING)."""
-    cond = F.lit(True)
-    if above is not None:
-        cond = cond & (F.col(count_col) > above)
-    excluded = list(excluded)
-    if excluded:
-        cond = cond & ~F.col(count_col).isin(excluded)
-    return counts.where(cond)
-
-
 def violation_reports(
     tickets: DataFrame,
     reports: Sequence[str] = tuple(REPORT_KEYS),

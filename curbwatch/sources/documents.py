@@ -81,6 +81,13 @@ def write_documents(documents: DataFrame, target: str, fmt: str = "text", **opti
         documents.write.format(fmt).options(**options).mode("append").save(target)
 
 
+def read_exported_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Documents stored as JSON Lines by :func:`write_documents`, with their summons number."""
+    number = F.get_json_object("value", f"$['{TICKET_FIELDS[0][0]}']").cast("bigint")
+    lines = spark.read.schema("value string, fiscal_year int").text(source)
+    return lines.select(number.alias("summons_number"), "fiscal_year", F.col("value").alias("body"))
+
+
 def json_field_types(docs: DataFrame) -> DataFrame:
     """How many documents hold each top-level field with each JSON type.
 

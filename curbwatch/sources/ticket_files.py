@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions.columns import decimal_integer, once_per_row
+from curbwatch.functions.columns import once_per_row
 from curbwatch.functions.csvline import (
-    TEXT_FIELDS_SCHEMA,
     bad_integer_field,
     field_count,
     parsed_line,
@@ -88,32 +87,8 @@ def number_file_lines(raw: DataFrame) -> DataFrame:
 
 
 def read_ticket_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Typed history rows straight from the ticket CSV files, with their fiscal year.
-
-    Spark's CSV source drops the header line of each file and empty lines, and
-    parses quoted fields with doubled quotes. Every field is read as text and
-    integer columns are typed afterwards, so a bad number nulls only its field.
-    One pass, no line numbering: the plain way to load whole files.
-    """
-    raw = (
-        spark.read.schema(TEXT_FIELDS_SCHEMA)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .csv(folder)
-    )
-    return typed_ticket_rows(raw, F.substring_index(F.col("_metadata.file_path"), "/", -2))
-
-
-def typed_ticket_rows(text_rows: DataFrame, file_name: Column) -> DataFrame:
-    """Type the 51 text fields of CSV rows and add the fiscal year of ``file_name``."""
-    columns = []
-    for _, name, kind in TICKET_FIELDS:
-        value = F.col(name) if kind == "string" else decimal_integer(name, kind)
-        columns.append(value.alias(name))
-    return text_rows.select(*columns, fiscal_year_of(file_name).alias("fiscal_year"))
+    """Typed history rows of the ticket files under ``folder``, with their fiscal year."""
+    return parse_ticket_lines(read_ticket_lines(spark, folder, glob))
 
 
 def union_years(frames: dict[int, DataFrame]) -> DataFrame:
@@ -273,9 +248,18 @@ def replay_ticket_files(
     folder partitioned by fiscal year (or to a bus with ``fmt='kafka'``).
     Returns the published records with their file and fiscal year.
     """
-    records = ticket_line_records(read_ticket_lines(spark, folder))
+    return publish_ticket_lines(read_ticket_lines(spark, folder), topic, fmt, **options)
+
+
+def publish_ticket_lines(lines: DataFrame, topic: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Publish a line table's records on the history topic and return them.
+
+    A topic folder is read back, so the result is what was stored; a bus is not.
+    """
+    records = ticket_line_records(lines)
     if fmt == "kafka":
         write_topic_records(records, topic, fmt, **options)
-    else:
-        records.write.mode("append").partitionBy("fiscal_year").format(fmt).save(topic)
-    return spark.read.format(fmt).load(topic).select("file_name", "key", "value", "fiscal_year")
+        return records
+    records.write.mode("append").partitionBy("fiscal_year").format(fmt).save(topic)
+    stored = lines.sparkSession.read.schema(records.schema).format(fmt).load(topic)
+    return stored.select("file_name", "key", "value", "fiscal_year")

@@ -6,34 +6,27 @@ new yearly files arrive. Both parse lines with the fixed 51-column schema and
 append to a history table partitioned by ``fiscal_year`` and ``load_batch``.
 
 Every micro-batch is written with partition overwrite into its own
-``load_batch`` partition, named after the stream and the batch id. A batch that
+``load_batch`` partition, named after the stream and the batch id (see ``loads``). A batch that
 is replayed after a failure therefore replaces its own earlier output, and the
 source checkpoint ensures no record or file is applied by two batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch.functions.columns import once_per_row
-from curbwatch.functions.csvline import TEXT_FIELDS_SCHEMA, parsed_line, typed_fields
+from curbwatch.functions.csvline import parsed_line, typed_fields
 from curbwatch.schema import HISTORY_COLUMNS
-from curbwatch.sources.ticket_files import typed_ticket_rows
+from curbwatch.sources.ticket_files import number_file_lines, parse_ticket_lines
+from curbwatch.streaming.loads import load_name, write_load
 
 TOPIC_RECORD = "key string, value string"
-
-
-def _write_load_batch(rows: DataFrame, target: str, tag: str, batch_id: int) -> None:
-    (
-        rows.select(*HISTORY_COLUMNS)
-        .withColumn("load_batch", F.lit(f"{tag}-{batch_id:08d}"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year", "load_batch")
-        .parquet(target)
-    )
+LINE_TABLE = "file_name string, line_no bigint, line string"
 
 
 def read_loaded_history(spark: SparkSession, target: str) -> DataFrame:
@@ -59,10 +52,10 @@ def start_history_topic_load(
     rows = once_per_row(data, "_fields", parsed_line("value")).select(
         *typed_fields(F.col("_fields")), F.lit(int(fiscal_year)).alias("fiscal_year")
     )
-    tag = f"topic{int(fiscal_year)}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_load_batch(batch, target, tag, batch_id)
+        load = load_name(spark, checkpoint, batch_id)
+        write_load(batch.select(*HISTORY_COLUMNS), target, load, "fiscal_year")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -80,28 +73,41 @@ def start_ticket_file_load(
 ) -> StreamingQuery:
     """Load each ticket file that arrives in ``watch_dir`` exactly once.
 
-    The CSV file source remembers which files it has taken and drops the header
-    line of each; a file is never split across micro-batches, so each batch
-    writes whole files into its own load partition. Keep the checkpoint outside
-    the watched folder.
+    The text source remembers which files it has taken; a file is never split across
+    micro-batches. Lines are numbered within their file to leave out its header, and
+    parsed like any ticket line. Keep the checkpoint outside the watched folder.
     """
-    reader = (
-        spark.readStream.schema(TEXT_FIELDS_SCHEMA)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-    )
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.csv(watch_dir).withColumn(
-        "_file", F.substring_index(F.col("_metadata.file_path"), "/", -2)
+    raw = reader.text(watch_dir).select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
+    return _load_lines(raw, number_file_lines, target, checkpoint, available_now)
+
 
+def start_ticket_line_load(
+    spark: SparkSession, watch_dir: str, target: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Load ticket files that arrive in ``watch_dir`` as Parquet line tables, each exactly once."""
+    lines = spark.readStream.schema(LINE_TABLE).option("recursiveFileLookup", "true").parquet(watch_dir)
+    return _load_lines(lines, lambda batch: batch, target, checkpoint, available_now)
+
+
+def _load_lines(
+    arrived: DataFrame,
+    numbered: Callable[[DataFrame], DataFrame],
+    target: str,
+    checkpoint: str,
+    available_now: bool,
+) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_load_batch(typed_ticket_rows(batch, F.col("_file")), target, "files", batch_id)
+        load = load_name(batch.sparkSession, checkpoint, batch_id)
+        rows = parse_ticket_lines(numbered(batch)).select(*HISTORY_COLUMNS)
+        write_load(rows, target, load, "fiscal_year")
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    writer = arrived.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.foreachBatch(write_batch).start()

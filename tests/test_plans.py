@@ -68,17 +68,17 @@ def test_csv_parse_once_per_line(spark, data_dir):
 
 
 def test_archive_lookup_reads_only_recent_offsets(spark, scratch):
-    from curbwatch.streaming import drone_stream
+    from curbwatch.streaming.loads import stored_keys_since
 
     # Made-up topic records: three partitions of five offsets each.
     rows = [("k", "normal,1,a,2020-04-01_10:11,1,L,3", "drone-data", p, o) for p in (0, 1, 2) for o in range(5)]
     df = spark.createDataFrame(rows, "key string, value string, topic string, topic_part int, msg_offset bigint")
     from curbwatch.operators.messages import archive_rows
 
-    archive_rows(df).withColumn("load_batch", F.lit(0).cast("long")).write.partitionBy(
+    archive_rows(df).withColumn("load_batch", F.lit("load-a-0")).write.partitionBy(
         "topic_part", "load_batch"
     ).parquet(f"{scratch}/archive")
-    seen = drone_stream.archived_keys_since(spark, f"{scratch}/archive", [("drone-data", 1, 3)], batch_id=1)
+    seen = stored_keys_since(spark, f"{scratch}/archive", [("drone-data", 1, 3)], "load-a-1")
     plan = plan_of(seen)
     assert "PartitionFilters: [isnotnull(topic_part" in plan and "(topic_part#" in plan
     assert "GreaterThanOrEqual(msg_offse" in plan
