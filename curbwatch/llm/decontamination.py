@@ -15,7 +15,7 @@ benchmark of more words takes several automata, one pass over the documents each
 Defined results: a document or item without text has no words and no hits; rows
 repeated in the benchmark count once per ``item_id``, and items without an id
 count under an empty one; an empty benchmark hits nothing. Document columns that
-bear the names of ``HIT_FIELDS`` are replaced.
+bear the names of ``HIT_FIELDS`` are replaced, and dropped by ``remove_benchmark``.
 """
 
 from __future__ import annotations

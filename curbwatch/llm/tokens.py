@@ -8,7 +8,8 @@ from functools import lru_cache
 
 import numpy as np
 
-DOUBLE_SPACE = re.compile(r"\s\s")
+# White space in a row, or at either end of a text.
+OPEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,8 +24,8 @@ class Encoder:
     break, so a text's ids are those of its space-led words in turn. Each
     distinct word is encoded once and remembered, up to ``memo`` words, which
     makes whole corpora several times faster than text by text. Texts with
-    white space in a row are encoded in one piece, and so is everything when the
-    file's rules differ (a normaliser, or another splitter).
+    white space in a row or at an end are encoded in one piece, and so is everything
+    when the file's rules differ (a normaliser, or another splitter).
     """
 
     def __init__(self, path: str, memo: int = 1_000_000):
@@ -61,7 +62,7 @@ class Encoder:
         """Ids of one text; a missing text is empty."""
         if not isinstance(text, str) or not text:
             return b""
-        if not self.by_word or DOUBLE_SPACE.search(text):
+        if not self.by_word or OPEN_SPACE.search(text):
             return self.whole(text)
         if len(self.led) > self.limit:
             self.led.clear()
