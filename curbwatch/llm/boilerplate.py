@@ -25,6 +25,8 @@ MIN_SITES = 10
 MIN_LINE_CHARS = 20
 # Relative standard deviation of the sketches; estimates within three of it are checked.
 DEVIATION = 0.05
+# Tasks that the places of one line are dealt over: a third of all rows may repeat a line.
+SPREAD = 16
 ADDED = ("n_lines", "n_removed_lines")
 JOINED = ("boilerplate_row", "boilerplate_lines")
 
@@ -39,25 +41,34 @@ def line_places(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", "source", row_key().alias("row_key"), F.posexplode(F.split("text", "\n", -1)))
     line = F.trim("col")
     return lines.where(F.length(line) >= MIN_LINE_CHARS).select(
-        F.xxhash64(line).alias("line_hash"), "source", "doc_id", "row_key", F.col("pos").alias("line_no")
+        F.xxhash64(line).alias("line_hash"), F.pmod("row_key", F.lit(SPREAD)).alias("share"),
+        "source", "doc_id", "row_key", F.col("pos").alias("line_no"),
     )
 
 
+def copies_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The places of the ``wanted`` lines; a line's places are dealt over several tasks."""
+    shares = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint")))
+    return lines.join(wanted.withColumn("share", shares), ["line_hash", "share"])
+
+
 def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``line_hash`` of the lines that occur on at least ``min_sites`` sites.
+    """``line_hash`` and ``first`` place of the lines that occur on at least ``min_sites`` sites.
 
     A line with fewer occurrences than that needs no sketch.
     """
     often = lines.groupBy("line_hash").agg(F.count("source").alias("n")).where(F.col("n") >= min_sites)
-    sketched = lines.join(often, "line_hash", "left_semi").groupBy("line_hash").agg(
-        F.approx_count_distinct("source", DEVIATION).alias("sites")
+    # The smallest id, then the first row and line with it; the minimum is a plain aggregate.
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "line_no")
+    sketched = copies_of(lines, often.select("line_hash")).groupBy("line_hash").agg(
+        F.approx_count_distinct("source", DEVIATION).alias("sites"), F.min(place).alias("first")
     )
     margin = 3 * DEVIATION * min_sites
-    near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin)
-    pairs = lines.join(near, "line_hash", "left_semi").select("line_hash", "source").distinct()
+    near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin).select("line_hash")
+    pairs = copies_of(lines, near).select("line_hash", "source").distinct()
     exact = pairs.groupBy("line_hash").agg(F.count("source").alias("exact_sites"))
     sites = F.coalesce("exact_sites", "sites")
-    return sketched.join(exact, "line_hash", "left").where(sites >= min_sites).select("line_hash")
+    return sketched.join(exact, "line_hash", "left").where(sites >= min_sites).select("line_hash", "first")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -65,11 +76,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     path = new_work_dir(docs.sparkSession, "line-places")
     line_places(docs).write.parquet(path)
     lines = docs.sparkSession.read.parquet(path)
-    copies = lines.join(widespread(lines, min_sites), "line_hash")
-    # The smallest id, then the first row and line with it; each minimum is a plain aggregate.
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "line_no")
-    first = copies.groupBy("line_hash").agg(F.min(place).alias("first"))
-    later = copies.join(first, "line_hash").where(
+    later = copies_of(lines, widespread(lines, min_sites)).where(
         (F.col("row_key") != F.col("first.row_key")) | (F.col("line_no") != F.col("first.line_no"))
     )
     gone = later.groupBy(F.col("row_key").alias(JOINED[0])).agg(F.collect_set("line_no").alias(JOINED[1]))
