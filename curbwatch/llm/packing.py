@@ -130,12 +130,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
     end = END_ID.to_bytes(4, "little")
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         packer = Packer(length, TaskContext.get().partitionId() << 40)
         shard, tokens = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                shard.append((doc_id, text, encode(text) + end))
+            encoded = encode_all(batch["text"])
+            for doc_id, text, ids in zip(batch["doc_id"].astype("Int64"), batch["text"], encoded):
+                shard.append((doc_id, text, ids + end))
                 tokens += len(shard[-1][2]) // 4
                 if tokens >= SHARD_TOKENS:
                     yield pd.DataFrame(packer.pack(shard), columns=names)

@@ -87,7 +87,7 @@ def write_token_files(
     largest = np.iinfo(id_type).max
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root)
         shard = TaskContext.get().partitionId()
@@ -96,8 +96,8 @@ def write_token_files(
         with system.open_output_stream(f"{root}/{name}.arrow") as sink:
             writer = SequenceWriter(sink, length, id_type)
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                    ids = np.append(np.frombuffer(encode(text), "<u4"), np.uint32(END_ID))
+                for doc_id, encoded in zip(batch["doc_id"].astype("Int64"), encode_all(batch["text"])):
+                    ids = np.append(np.frombuffer(encoded, "<u4"), np.uint32(END_ID))
                     if ids.max() > largest:
                         raise ValueError(f"{id_type} does not hold token id {ids.max()}")
                     writer.add(ids)

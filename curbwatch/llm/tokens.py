@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-
-# White space in a row, or at either end of a text.
-OPEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+# Unicode's white space, as the splitter of byte-level vocabularies sees it.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+# ASCII marks other than the apostrophe, which may start a token of letters.
+MARK = "!-&(-/:-@\\[-`{-~"
+# No token crosses the border between two of these: letters up to a mark or white space,
+# other words, each with the space before it, and white space up to the last one before a word.
+PART = re.compile(
+    f" ?[{LETTER}]++(?![^{SPACE}{MARK}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
+)
+# Characters of text whose unknown parts are encoded together.
+GROUP = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -20,60 +30,61 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    A byte-level vocabulary starts a new token at every single space or line
-    break, so a text's ids are those of its space-led words in turn. Each
-    distinct word is encoded once and remembered, up to ``memo`` words, which
-    makes whole corpora several times faster than text by text. Texts with
-    white space in a row or at an end are encoded in one piece, and so is everything
-    when the file's rules differ (a normaliser, or another splitter).
+    A byte-level vocabulary never joins a word with white space behind it, so a text's
+    ids are those of its parts in turn. Each distinct part is encoded once and remembered, up to
+    ``memo`` characters in all, which makes whole corpora several times faster than text
+    by text. Texts that hold a special token are encoded in one piece, and so is
+    everything when the file's rules differ (a normaliser, or another splitter).
     """
 
-    def __init__(self, path: str, memo: int = 1_000_000):
+    def __init__(self, path: str, memo: int = 20_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.by_word = self.library.normalizer is None and (
+        self.by_part = self.library.normalizer is None and (
             repr(self.library.pre_tokenizer)
             == "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)"
         )
-        self.limit = memo
-        self.led: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-        self.line_break = self.whole("\n")
-        self.break_id = int.from_bytes(self.line_break, "little")
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.limit, self.size = memo, 0
+        self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.asarray(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def learn(self, memo: dict[str, bytes], lead: str, words: list[str]) -> None:
-        """Encode the unknown words in one text, a line each; no word holds a line break."""
-        new = list(set(words).difference(memo))
-        if not new:
-            return
-        data = self.whole("".join(f"{lead}{word}\n" for word in new))
-        ends = np.flatnonzero(np.frombuffer(data, "<u4") == self.break_id) * 4
-        start = 0
-        for word, end in zip(new, ends.tolist()):
-            memo[word] = data[start:end]
-            start = end + 4
+        return self.each([text])[0]
+
+    def each(self, texts: list[str]) -> list[bytes]:
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; a missing text is empty."""
-        if not isinstance(text, str) or not text:
-            return b""
-        if not self.by_word or OPEN_SPACE.search(text):
-            return self.whole(text)
-        if len(self.led) > self.limit:
-            self.led.clear()
-            self.first.clear()
-        lines = [line.split(" ") for line in text.split("\n")]
-        self.learn(self.first, "", [line[0] for line in lines])
-        self.learn(self.led, " ", [word for line in lines for word in line[1:]])
-        led = self.led
-        return self.line_break.join(
-            self.first[line[0]] + b"".join([led[word] for word in line[1:]]) for line in lines
-        )
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text in turn."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text if isinstance(text, str) else "")
+            size += len(group[-1])
+            if size >= GROUP:
+                yield from self.encode_group(group)
+                group, size = [], 0
+        yield from self.encode_group(group)
+
+    def encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        split = [
+            PART.findall(text) if self.by_part and not any(token in text for token in self.special) else None
+            for text in texts
+        ]
+        if self.size > self.limit:
+            self.known.clear()
+            self.size = 0
+        new = list(set().union(*filter(None, split)).difference(self.known))
+        self.known.update(zip(new, self.each(new)))
+        self.size += sum(map(len, new))
+        for text, parts in zip(texts, split):
+            yield self.whole(text) if parts is None else b"".join(map(self.known.__getitem__, parts))
 
 
 @lru_cache(maxsize=2)
