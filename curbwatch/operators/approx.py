@@ -1,29 +1,35 @@
 """Approximate and sketch-based summaries of the ticket history.
 
-Each summary keeps a small mergeable state per task (a HyperLogLog++ register
+Each summary keeps a small mergeable state per task (a HyperLogLog register
 set, a quantile summary, a partial count) so only those states cross the
 shuffle, whatever the size or skew of the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.dates import clock_minute_of_day
 from curbwatch.session import read_history
 
 
-def approx_distinct_plates_by_state(tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL plates per registration state (NULL state its own group).
+# log2 of a sketch's registers: below 1% relative standard deviation, and near exact for small sets.
+SKETCH_BITS = 14
 
-    HyperLogLog++ with 1% relative standard deviation; small counts are exact in
-    its sparse mode.
-    """
+
+def approx_distinct(column: str) -> Column:
+    """Estimated number of distinct non-NULL values, the empty string included."""
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+
+
+def approx_distinct_plates_by_state(tickets: DataFrame) -> DataFrame:
+    """Estimated distinct non-NULL plates per registration state (NULL state its own group)."""
     return (
         tickets.where(F.col("plate_id").isNotNull())
         .groupBy("registration_state")
-        .agg(F.approx_count_distinct("plate_id", rsd).alias("distinct_plates"))
+        .agg(approx_distinct("plate_id").alias("distinct_plates"))
     )
 
 

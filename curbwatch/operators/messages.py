@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions import sql_parts as sq
 from curbwatch.functions.columns import once_per_row
 from curbwatch.functions.messages import decoded_fields, event_hour, known_drone, location_label, type_field
+from curbwatch.operators.approx import approx_distinct
 from curbwatch.operators.ranking import top_k, top_k_per_group
 from curbwatch.schema import ALERT_TYPES, ARCHIVE_COLUMNS, MESSAGE_TYPES
 from curbwatch.session import new_work_dir, read_history, read_messages
@@ -464,13 +465,13 @@ def alert_delivery_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -
     )
 
 
-def approx_distinct_locations_per_drone(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per drone, the estimated number of distinct non-empty locations (HyperLogLog++)."""
+def approx_distinct_locations_per_drone(records: DataFrame) -> DataFrame:
+    """Per drone, the estimated number of distinct non-empty locations."""
     return (
         usable_messages(records, ["drone_id", "location"])
         .where(F.col("location") != "")
         .groupBy("drone_id")
-        .agg(F.approx_count_distinct("location", rsd).alias("distinct_locations"))
+        .agg(approx_distinct("location").alias("distinct_locations"))
     )
 
 

@@ -150,3 +150,9 @@ def test_alert_forecast_beats_zero_baseline(spark, data_dir):
     err = joined.select(F.avg(F.abs(F.col("forecast_alerts") - F.col("actual")))).first()[0]
     zero = joined.select(F.avg(F.col("actual").cast("double"))).first()[0]
     assert err <= zero
+
+
+def test_small_distinct_counts_are_within_five_percent(spark):
+    rows = spark.range(75_000).selectExpr("cast(id % 5000 as string) registration_state", "cast(id as string) plate_id")
+    off = approx.approx_distinct_plates_by_state(rows).where("abs(distinct_plates - 15) > 0.05 * 15")
+    assert off.isEmpty()
