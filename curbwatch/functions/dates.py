@@ -54,6 +54,12 @@ def clock_minute_of_day(text: Column | str) -> Column:
     return F.when(valid, hour_24 * 60 + minute).cast("int")
 
 
+def ticket_time(issue_date: Column | str, violation_time: Column | str) -> Column:
+    """The issue day at the minute of the violation time, zone-free; NULL if either is unreadable."""
+    day = parse_mdy(issue_date).cast("timestamp_ntz")
+    return day + F.make_dt_interval(mins=clock_minute_of_day(violation_time))
+
+
 def fiscal_year_window(fiscal_year: Column | str) -> tuple[Column, Column]:
     """First and last day of a fiscal year: July 1 of the year before to June 30."""
     y = as_column(fiscal_year)

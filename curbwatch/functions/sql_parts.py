@@ -41,6 +41,11 @@ def clock_minute(c: str) -> str:
     )
 
 
+def ticket_time(issue_date: str, violation_time: str) -> str:
+    """The issue day at the minute of the violation time, NULL if either is unreadable."""
+    return f"({mdy_date(issue_date)} + to_minutes({clock_minute(violation_time)}))"
+
+
 def stamp_time(c: str) -> str:
     """Strict ``yyyy-MM-dd_HH:mm`` stamp to a zone-free TIMESTAMP, NULL otherwise."""
     return (

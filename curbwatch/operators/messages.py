@@ -34,10 +34,11 @@ def _count() -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end`` for zone-free timestamps."""
+    """Microseconds from ``start`` to ``end`` for zone-free timestamps, whatever the session's zone."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+    seconds = (e - s).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def drone_idle_gaps(records: DataFrame, threshold_minutes: int = 60) -> DataFram
         "drone_id",
         F.col("prev_time").alias("gap_start"),
         F.col("event_time").alias("gap_end"),
-        F.timestamp_diff("MINUTE", F.col("prev_time"), F.col("event_time")).alias("gap_minutes"),
+        (gap / 60_000_000).cast("bigint").alias("gap_minutes"),
     )
 
 
@@ -380,6 +381,30 @@ def drone_alert_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame
     )
 
 
+def drone_session_summary(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per drone and day: its alert sessions, their minutes on that day and the share of the day.
+
+    A session over midnight counts on each day with the minutes that fall there. A day
+    holds few sessions, since they lie more than the gap apart.
+    """
+    midnight = F.col("day").cast("timestamp_ntz")
+    next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
+    span = F.least("session_end", next_midnight) - F.greatest("session_start", midnight)
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+    return (
+        drone_alert_sessions(records, gap_minutes)
+        .withColumn("day", F.explode(days))
+        .withColumn("minutes", span.cast("interval minute").cast("bigint"))
+        .groupBy("drone_id", "day")
+        .agg(
+            _count().alias("sessions"),
+            F.array_sort(F.collect_list(F.struct("session_start", "minutes")))["minutes"].alias("session_minutes"),
+            F.sum("minutes").alias("incident_minutes"),
+        )
+        .withColumn("incident_share", F.col("incident_minutes") / 1440)
+    )
+
+
 def alert_rate_by_drone_10min(records: DataFrame) -> DataFrame:
     """Alerts per drone in ten-minute event-time windows, split by alert type."""
     kind = F.col("message_type")
@@ -521,6 +546,7 @@ drone_violation_codes_job = _job(drone_violation_codes)
 latest_alerts_per_drone_job = _job(latest_alerts_per_drone)
 drone_idle_gaps_job = _job(drone_idle_gaps)
 drone_alert_sessions_job = _job(drone_alert_sessions)
+drone_session_summary_job = _job(drone_session_summary)
 alert_rate_by_drone_10min_job = _job(alert_rate_by_drone_10min)
 messages_per_drone_hour_job = _job(messages_per_drone_hour)
 drone_status_job = _job(drone_status)
@@ -659,6 +685,18 @@ SELECT drone_id, min(event_time) AS session_start, max(event_time) AS session_en
 FROM c GROUP BY drone_id, sid
 """
 
+DRONE_SESSION_SUMMARY_SQL = f"""
+WITH s AS ({DRONE_ALERT_SESSIONS_SQL}),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', session_start), session_end, INTERVAL 1 DAY)) AS midnight
+      FROM s),
+m AS (SELECT *, date_diff('minute', greatest(session_start, midnight),
+                          least(session_end, midnight + INTERVAL 1 DAY)) AS minutes FROM d)
+SELECT drone_id, CAST(midnight AS DATE) AS day, count(*) AS sessions,
+       list(minutes ORDER BY session_start) AS session_minutes,
+       CAST(sum(minutes) AS BIGINT) AS incident_minutes, sum(minutes) / 1440 AS incident_share
+FROM m GROUP BY ALL
+"""
+
 ALERT_RATE_BY_DRONE_10MIN_SQL = f"""
 SELECT drone_no AS drone_id, time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
        count(*) FILTER (WHERE message_type = 'imageNotClear') AS image_alerts,

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbwatch.functions.columns import once_per_row
 from curbwatch.functions.csvline import parsed_line, typed_fields
 from curbwatch.schema import HISTORY_COLUMNS
+from curbwatch.sources.documents import export_history_documents
 from curbwatch.sources.ticket_files import number_file_lines, parse_ticket_lines
 from curbwatch.streaming.loads import load_name, write_load
 
@@ -62,6 +63,28 @@ def start_history_topic_load(
     return writer.foreachBatch(write_batch).start()
 
 
+def start_document_store(
+    spark: SparkSession, topic: str, collection: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Add each history record with a non-empty value to a document collection.
+
+    Documents hold the ticket's fields under their original names. A repeated line is a
+    further document; a batch repeated after a failure replaces its own documents.
+    """
+    records = spark.readStream.schema(TOPIC_RECORD).parquet(topic).where(F.col("value") != "")
+    tickets = once_per_row(records, "_fields", parsed_line("value")).select(
+        *typed_fields(F.col("_fields")), F.lit(None).cast("int").alias("fiscal_year")
+    )
+    documents = export_history_documents(tickets).select(F.uuid().alias("doc_id"), "body")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_load(batch, collection, load_name(spark, checkpoint, batch_id))
+
+    writer = documents.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.foreachBatch(write_batch).start()
+
+
 def start_ticket_file_load(
     spark: SparkSession,
     watch_dir: str,
