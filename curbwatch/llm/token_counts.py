@@ -80,8 +80,8 @@ def count_tokens(docs: DataFrame, model_path: str, cache: str, token_limit: int
     append_counts(spark.createDataFrame([], CACHE_SCHEMA), cache)
     misses = (
         keyed.select("content_digest", "text")
-        .join(stored_counts(spark, cache, version), "content_digest", "left_anti")
         .dropDuplicates(["content_digest"])
+        .join(stored_counts(spark, cache, version), "content_digest", "left_anti")
     )
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,6 +94,10 @@ def count_tokens(docs: DataFrame, model_path: str, cache: str, token_limit: int
     new = misses.mapInPandas(encoded, "content_digest binary, n_tokens bigint")
     append_counts(new.withColumn("tokenizer_digest", F.lit(version)), cache)
     sizes = keyed.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "content_digest")
-    return sizes.join(stored_counts(spark, cache, version), "content_digest").select(
+    # The whole digest as a new expression gives the counts a shuffle of their own after the
+    # merge. Only then can Spark split a join partition in which one text has very many copies.
+    digest = F.substring("content_digest", 1, 32).alias("content_digest")
+    counts = stored_counts(spark, cache, version).select(digest, "n_tokens")
+    return sizes.join(counts, "content_digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > token_limit).alias("over_limit")
     )
