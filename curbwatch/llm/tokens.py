@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import os
-import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-# Unicode's white space, as the splitter of byte-level vocabularies sees it.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-# ASCII marks other than the apostrophe, which may start a token of letters.
-MARK = "!-&(-/:-@\\[-`{-~"
-# No token crosses the border between two of these: letters up to a mark or white space,
-# other words, each with the space before it, and white space up to the last one before a word.
-PART = re.compile(
-    f" ?[{LETTER}]++(?![^{SPACE}{MARK}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
-)
-# Characters of text whose unknown parts are encoded together.
-GROUP = 1_000_000
+import numpy as np
+import pyarrow as pa
+
+# ASCII bytes by kind; all others may belong to any character. The apostrophe is no mark
+# here, as it may start a token of letters.
+SPACE, LETTER, MARK, OTHER = 1, 2, 4, 8
+KINDS = np.zeros(256, np.uint8)
+KINDS[0x21:0x7F] = MARK
+KINDS[[*b"'0123456789"]] = OTHER
+KINDS[[*b"\t\n\v\f\r "]] = SPACE
+KINDS[[*string.ascii_letters.encode()]] = LETTER
+VISIBLE = LETTER | MARK | OTHER
+# Characters of text that are encoded together.
+GROUP = 16_000_000
+# Parts that an encoder remembers before it starts anew, and words encoded in one call.
+REMEMBERED, JOINED = 500_000, 100
+# How byte-level vocabularies write a space.
+SPACE_BYTE = "\u0120"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,17 +33,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which bytes of joined texts start a part that no token crosses into.
+
+    A byte-level vocabulary joins neither a word with the white space behind it, nor white
+    space before the last one of a run with the word after it, nor letters with a mark.
+    """
+    kind = KINDS[data]
+    visible = (kind & VISIBLE) > 0
+    beside = np.append(visible[1:], False)
+    beside[ends - 1] = False
+    beside[1:] |= visible[:-1]
+    starts = (kind == SPACE) & beside
+    starts[1:] |= (kind[1:] == MARK) & (kind[:-1] == LETTER)
+    return starts
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    A byte-level vocabulary never joins a word with white space behind it, so a text's
-    ids are those of its parts in turn. Each distinct part is encoded once and remembered, up to
-    ``memo`` characters in all, which makes whole corpora several times faster than text
-    by text. Texts that hold a special token are encoded in one piece, and so is
-    everything when the file's rules differ (a normaliser, or another splitter).
+    Texts are cut into parts that no token crosses, about one per word. Each distinct part
+    of a group of texts is encoded once and remembered for a while, which is several times
+    faster than encoding text by text. Memory is bounded by the group and the longest text.
+    Texts that hold a special token are encoded in one piece, and so is everything when the
+    file's rules differ (a normaliser, or another splitter).
     """
 
-    def __init__(self, path: str, memo: int = 20_000_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -47,16 +69,11 @@ class Encoder:
             == "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)"
         )
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self.limit, self.size = memo, 0
+        vocabulary = self.library.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[number for token, number in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
         self.known: dict[str, bytes] = {}
 
-    def whole(self, text: str) -> bytes:
-        return self.each([text])[0]
-
-    def each(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
-
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; a missing text is empty."""
         return next(self.encode_all([text]))
@@ -73,18 +90,46 @@ class Encoder:
         yield from self.encode_group(group)
 
     def encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [
-            PART.findall(text) if self.by_part and not any(token in text for token in self.special) else None
-            for text in texts
-        ]
-        if self.size > self.limit:
-            self.known.clear()
-            self.size = 0
-        new = list(set().union(*filter(None, split)).difference(self.known))
-        self.known.update(zip(new, self.each(new)))
-        self.size += sum(map(len, new))
-        for text, parts in zip(texts, split):
-            yield self.whole(text) if parts is None else b"".join(map(self.known.__getitem__, parts))
+        joined = pa.array(texts, pa.large_string())
+        bounds = np.frombuffer(joined.buffers()[1], np.int64)[: len(texts) + 1]
+        if not len(texts) or not bounds[-1]:
+            yield from (b"" for _ in texts)
+            return
+        data = np.frombuffer(joined.buffers()[2], np.uint8)[: bounds[-1]]
+        starts = cuts(data, bounds[1:]) if self.by_part else np.zeros(len(data), bool)
+        for i, text in enumerate(texts):
+            if any(token in text for token in self.special):
+                starts[bounds[i] : bounds[i + 1]] = False
+        starts[bounds[:-1][np.diff(bounds) > 0]] = True
+        edges = np.append(np.flatnonzero(starts), len(data))
+        buffers = [None, pa.py_buffer(edges), joined.buffers()[2]]
+        parts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
+        ids = self.ids_of(parts.dictionary.to_pylist()).take(parts.indices)
+        at = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(edges, bounds)]
+        found = memoryview(ids.buffers()[2])
+        for a, b in zip(at, at[1:]):
+            yield bytes(found[a:b])
+
+    def ids_of(self, parts: list[str]) -> pa.Array:
+        """The ids of each part, from memory where it is known."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = [part for part in parts if part not in self.known]
+        words = [part for part in new if self.by_part and part[0] == " " and part[1:].isalpha()]
+        self.known.update(zip(words, self.word_ids(words)))
+        others = [part for part in new if part not in self.known]
+        encoded = self.library.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((part, array("I", found.ids).tobytes()) for part, found in zip(others, encoded))
+        return pa.array(map(self.known.__getitem__, parts), pa.large_binary())
+
+    def word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words with a space before each, told apart by the tokens that start with it."""
+        rows = ["".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+        for encoded in self.library.encode_batch_fast(rows, add_special_tokens=False):
+            ids = np.array(encoded.ids, np.uint32)
+            edges = np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * 4
+            found = ids.tobytes()
+            yield from (found[a:b] for a, b in zip(edges, edges[1:]))
 
 
 @lru_cache(maxsize=2)

@@ -119,12 +119,14 @@ def test_token_counts_and_cache(spark, docs, texts, scratch):
     assert stored.count() == distinct
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["a", "the", " ", "\n", "\t", " ", "é", "7", "'s", "<|endoftext|>", "!", "\r"])))
-def test_word_wise_encoding_equals_the_library(parts):
-    text = "".join(parts)
-    encode = encoder(tokenizer_path(BYTE_BPE))
-    assert encode.encode(text) == encode.whole(text)
+PIECES = ["a", "the", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "é", "7", "'s", "<|endoftext|>", "!", ",", "\r", "日"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join)))
+def test_texts_encoded_together_equal_the_library_text_by_text(texts):
+    expected = [b"".join(i.to_bytes(4, "little") for i in library_ids(text)) for text in texts]
+    assert list(encoder(tokenizer_path(BYTE_BPE)).encode_all(texts)) == expected
 
 
 @pytest.mark.parametrize("size", [1, 19, 20, 21, 39, 40, 41])
