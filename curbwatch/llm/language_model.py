@@ -37,11 +37,21 @@ HELD_OUT_PERCENT = 10
 KEPT_QUANTILE = 0.995
 BROADCAST_ROWS = 4_000_000
 MEMO_WORDS = 1_000_000
+# Characters of text that a task turns into numbers at a time.
+SLICE = 8_000_000
 NO_ID = -(1 << 63)
 
 PAIRS_SCHEMA = "shard int, pairs binary, counts binary"
 
 
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in parts of about ``SLICE`` characters, so long texts do not add up in memory."""
+    for batch in batches:
+        before = batch["text"].str.len().fillna(0).cumsum()
+        for _, part in batch.groupby(before // SLICE):
+            yield part
+
+
 def by_shard(pairs: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that groups pairs by shard, and each shard's number and start in it."""
     shard = (mix(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
@@ -76,7 +86,7 @@ def count_pairs(docs: DataFrame, ids: dict[bytes, int], shards: int) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(ids)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             coded = [coded_pairs(text, shared.value) for text in batch["text"]]
             pairs, counts = np.unique(np.concatenate(coded), return_counts=True)
             order, numbers, starts = by_shard(pairs, shards)
@@ -166,10 +176,10 @@ def log_probabilities(docs: DataFrame, ids: dict[bytes, int], tables: WordTables
     back = "batch bigint, doc_ids binary, owners binary, sizes binary, log_p binary"
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs with an unknown word are scored here and leave as sums for shard -1."""
+        """Pairs with an unknown word are scored here and leave as sums, below the shards' numbers."""
         ids, tables = shared.value
-        number = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(batches, number):
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(slices(batches), task << 32):
             coded = [coded_pairs(text, ids) for text in batch["text"]]
             sizes = np.array([len(pairs) for pairs in coded], np.uint32)
             owners = np.repeat(np.arange(len(coded), dtype=np.uint32), sizes)
@@ -179,7 +189,7 @@ def log_probabilities(docs: DataFrame, ids: dict[bytes, int], tables: WordTables
             counts = np.where(first == 0, tables.after_unknown[second], tables.before_unknown[first])[local]
             sums = np.bincount(owners[local], tables.log_probability(pairs[local], counts), len(coded))
             doc_ids = batch["doc_id"].fillna(NO_ID).to_numpy(np.int64)
-            rows = [(-1, number, doc_ids.tobytes(), sizes.tobytes(), sums.tobytes())]
+            rows = [(-1 - task, number, doc_ids.tobytes(), sizes.tobytes(), sums.tobytes())]
             pairs, owners = pairs[~local], owners[~local]
             order, numbers, starts = by_shard(pairs, shards)
             pairs, owners = pairs[order], owners[order]
