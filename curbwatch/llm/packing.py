@@ -52,11 +52,13 @@ class Index:
             sizes.append(len(words))
         per_doc = np.fromiter(map(len, terms), np.int64, len(terms))
         self.bounds = np.concatenate([[0], np.cumsum(per_doc)])
-        docs = np.repeat(np.arange(len(texts)), per_doc)
-        _, self.term, spread = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
-        rarity = np.log1p((len(texts) - spread + 0.5) / (spread + 0.5))
-        often = np.concatenate(counts)
-        relative = np.array(sizes) / max(1.0, float(np.mean(sizes)))
+        docs = np.repeat(np.arange(len(texts), dtype=np.int32), per_doc)
+        _, term, spread = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
+        self.term = term.astype(np.int32)
+        del terms, term
+        rarity = np.log1p((len(texts) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
+        often = np.concatenate(counts).astype(np.float32)
+        relative = (np.array(sizes) / max(1.0, float(np.mean(sizes)))).astype(np.float32)
         damp = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative[docs])
         self.weight = rarity[self.term] * often * (SATURATION + 1) / (often + damp)
         order = np.argsort(self.term, kind="stable")

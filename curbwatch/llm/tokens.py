@@ -21,9 +21,9 @@ KINDS[[*b"\t\n\v\f\r "]] = SPACE
 KINDS[[*string.ascii_letters.encode()]] = LETTER
 VISIBLE = LETTER | MARK | OTHER
 # Characters of text that are encoded together.
-GROUP = 16_000_000
-# Parts that an encoder remembers before it starts anew, and words encoded in one call.
-REMEMBERED, JOINED = 500_000, 100
+GROUP = 4_000_000
+# Parts an encoder remembers before it forgets all but the last group's, and words encoded in one call.
+REMEMBERED, JOINED = 250_000, 100
 # How byte-level vocabularies write a space.
 SPACE_BYTE = "\u0120"
 
@@ -112,15 +112,16 @@ class Encoder:
 
     def ids_of(self, parts: list[str]) -> pa.Array:
         """The ids of each part, from memory where it is known."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         new = [part for part in parts if part not in self.known]
         words = [part for part in new if self.by_part and part[0] == " " and part[1:].isalpha()]
         self.known.update(zip(words, self.word_ids(words)))
         others = [part for part in new if part not in self.known]
         encoded = self.library.encode_batch_fast(others, add_special_tokens=False)
         self.known.update((part, array("I", found.ids).tobytes()) for part, found in zip(others, encoded))
-        return pa.array(map(self.known.__getitem__, parts), pa.large_binary())
+        ids = [self.known[part] for part in parts]
+        if len(self.known) > REMEMBERED:
+            self.known = dict(zip(parts, ids))
+        return pa.array(ids, pa.large_binary())
 
     def word_ids(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words with a space before each, told apart by the tokens that start with it."""
