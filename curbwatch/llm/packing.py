@@ -19,11 +19,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from curbwatch.llm.tokens import encoder
-from curbwatch.llm.words import hash_words
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -39,26 +40,27 @@ PIECES_SCHEMA = (
 )
 
 
+def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct words, as text number and word number in one value, how often
+    they occur, and the number of words of each text."""
+    lowered = pc.utf8_lower(pa.array([text if isinstance(text, str) else "" for text in texts], pa.large_string()))
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lowered))
+    owners = pc.list_parent_indices(words).to_numpy().astype(np.int64)
+    codes = words.flatten().dictionary_encode().indices.to_numpy()
+    return *np.unique(owners << 32 | codes, return_counts=True), np.bincount(owners, minlength=len(texts))
+
+
 class Index:
     """BM25 postings of one shard, as arrays sorted by term."""
 
     def __init__(self, texts: list[str | None]):
-        terms, counts, sizes = [], [], []
-        for text in texts:
-            words = text.lower().encode("utf-8").split() if isinstance(text, str) else []
-            values, times = np.unique(hash_words(words), return_counts=True)
-            terms.append(values)
-            counts.append(times)
-            sizes.append(len(words))
-        per_doc = np.fromiter(map(len, terms), np.int64, len(terms))
-        self.bounds = np.concatenate([[0], np.cumsum(per_doc)])
-        docs = np.repeat(np.arange(len(texts), dtype=np.int32), per_doc)
-        _, term, spread = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
-        self.term = term.astype(np.int32)
-        del terms, term
+        entries, often, sizes = term_counts(texts)
+        docs, self.term = (entries >> 32).astype(np.int32), entries.astype(np.int32)
+        self.bounds = np.searchsorted(docs, np.arange(len(texts) + 1))
+        spread = np.bincount(self.term)
         rarity = np.log1p((len(texts) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
-        often = np.concatenate(counts).astype(np.float32)
-        relative = (np.array(sizes) / max(1.0, float(np.mean(sizes)))).astype(np.float32)
+        often = often.astype(np.float32)
+        relative = (sizes / max(1.0, float(np.mean(sizes)))).astype(np.float32)
         damp = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative[docs])
         self.weight = rarity[self.term] * often * (SATURATION + 1) / (often + damp)
         order = np.argsort(self.term, kind="stable")
@@ -117,6 +119,7 @@ class Packer:
                 while following < len(shard) and not unused[following]:
                     following += 1
                 pick = following
+        pa.default_memory_pool().release_unused()
         out, self.pieces = self.pieces, []
         return out
 
