@@ -75,11 +75,11 @@ class Index:
         if len(terms) > QUERY_TERMS:
             strength = self.weight[own][self.shared[own]]
             terms = terms[np.argpartition(-strength, QUERY_TERMS)[:QUERY_TERMS]]
-        out = np.zeros(len(self.bounds) - 1)
-        for term in terms:
-            at = slice(self.first[term], self.first[term + 1])
-            out[self.posted[at]] += self.posted_weight[at]
-        return out
+        if not len(terms):
+            return np.zeros(len(self.bounds) - 1)
+        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
+        found = np.concatenate([self.posted[at] for at in spans])
+        return np.bincount(found, np.concatenate([self.posted_weight[at] for at in spans]), len(self.bounds) - 1)
 
 
 @dataclass
