@@ -38,7 +38,7 @@ KEPT_QUANTILE = 0.995
 BROADCAST_ROWS = 4_000_000
 MEMO_WORDS = 1_000_000
 # Characters of text that a task turns into numbers at a time.
-SLICE = 8_000_000
+SLICE = 2_000_000
 NO_ID = -(1 << 63)
 
 PAIRS_SCHEMA = "shard int, pairs binary, counts binary"
