@@ -4,11 +4,12 @@ A bigram model with interpolated modified Kneser-Ney smoothing is trained on all
 trusted documents but a tenth. Every document is scored, and rejected if its
 perplexity exceeds a high quantile of the held-out trusted documents in its language.
 
-Words outside the vocabulary count as one unknown word whose probability is shared by
-all the words seen there. What is kept per word is therefore of bounded size and sent
-to every task. Pair counts are not bounded: they lie in shards by a hash of the pair, and
-the pairs of the documents are sent to their shard, packed as arrays. A frequent word
-spreads over all shards; there is a shard for each split of the input.
+The vocabulary is that of the trusted text and grows with it. The probability of a pair
+that was not seen there is a product of one factor for each word, so a document's score
+is a sum: a value for each of its words, and one for each pair that was seen. These
+values lie in shards by a hash of the word or pair, and there is a shard for each split
+of the input. Documents ask the shards for them, packed as arrays; only the values of the
+most frequent words and pairs are sent to every task, which spares asking for those.
 
 Defined results: a document without words has no perplexity and is rejected. Rows
 that share a ``doc_id`` are judged as one document, rows without one too. Languages
@@ -18,9 +19,7 @@ trusted text at all, nothing with words is rejected. A missing label is no trust
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,20 +27,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.llm.words import mix, words_of
+from curbwatch.llm.words import STEP, hash_words, mix, words_of
 from curbwatch.session import new_work_dir
 
-VOCABULARY = 65_535
 HELD_OUT_PERCENT = 10
 # Share of held-out trusted documents that are kept.
 KEPT_QUANTILE = 0.995
 BROADCAST_ROWS = 4_000_000
-MEMO_WORDS = 1_000_000
+# Words and pairs whose values every task holds.
+COMMON = 1_000_000
 # Characters of text that a task turns into numbers at a time.
 SLICE = 2_000_000
 NO_ID = -(1 << 63)
 
-PAIRS_SCHEMA = "shard int, pairs binary, counts binary"
+# Stands before the first and after the last word of a text.
+EDGE = 0
+# A shard's keys differ in their lower 40 bits, but for one in a million; the upper ones choose the shard.
+KEY_BYTES = 5
+KEY_BITS = np.uint64(8 * KEY_BYTES)
+
+PAIRS_SCHEMA = "shard int, first binary, second binary, counts binary"
 
 
 def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,166 +57,205 @@ def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def by_shard(pairs: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that groups pairs by shard, and each shard's number and start in it."""
-    shard = (mix(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that groups keys by shard, and each shard's number and place in it."""
+    shard = ((keys >> KEY_BITS) % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     numbers, starts = np.unique(shard[order], return_index=True)
-    return order, numbers, np.append(starts, len(pairs))
+    return order, [(int(n), slice(a, b)) for n, a, b in zip(numbers, starts, [*starts[1:], len(keys)])]
 
 
-def coded_pairs(text: str | None, ids: dict[bytes, int]) -> np.ndarray:
-    """A text's words, each with the one before it, as numbers; 0 is unknown and the start."""
-    words = words_of(text)
-    codes = np.fromiter((ids.get(word, 0) for word in words), np.uint32, len(words))
-    return (np.concatenate([codes[:0], [np.uint32(0)], codes[:-1]])[: len(codes)] << np.uint32(16)) | codes
+def shortened(keys: np.ndarray) -> np.ndarray:
+    return keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(words_of(text))
-            if len(seen) > MEMO_WORDS:
-                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                seen = Counter()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+def to_bytes(keys: np.ndarray) -> bytes:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
 
-    return docs.select("text").mapInPandas(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
+def from_bytes(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // KEY_BYTES, 8), np.uint8)
+    out[:, :KEY_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, KEY_BYTES)
+    return out.view("<u8").ravel()
 
-def count_pairs(docs: DataFrame, ids: dict[bytes, int], shards: int) -> DataFrame:
-    """One row per shard: its distinct pairs in order, and how often each occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(ids)
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            coded = [coded_pairs(text, shared.value) for text in batch["text"]]
-            pairs, counts = np.unique(np.concatenate(coded), return_counts=True)
-            order, numbers, starts = by_shard(pairs, shards)
-            pairs, counts = pairs[order], counts[order].astype(np.uint32)
-            spans = list(zip(starts, starts[1:]))
-            columns = ([values[a:b].tobytes() for a, b in spans] for values in (pairs, counts))
-            yield pd.DataFrame(dict(zip(("shard", "pairs", "counts"), (numbers, *columns))))
+def joined(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), kind)
 
-    def summed(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.frombuffer(b"".join(rows["pairs"]), np.uint32)
-        counts = np.frombuffer(b"".join(rows["counts"]), np.uint32)
-        distinct, inverse = np.unique(pairs, return_inverse=True)
-        total = np.bincount(inverse, counts).astype(np.uint32)
-        return pd.DataFrame({"shard": rows["shard"][:1], "pairs": [distinct.tobytes()], "counts": [total.tobytes()]})
 
-    return docs.select("text").mapInPandas(packed, PAIRS_SCHEMA).groupBy("shard").applyInPandas(summed, PAIRS_SCHEMA)
+def word_pairs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts and of each text's end, those before them, and their number by text."""
+    edge = np.array([EDGE], np.uint64)
+    hashed = [hash_words(words) for words in map(words_of, texts)]
+    hashed = [(np.concatenate([edge, words]), np.concatenate([words, edge])) if len(words) else (words, words) for words in hashed]
+    first, second = (np.concatenate(side) for side in zip(*hashed))
+    return first, second, np.array([len(words) for words, _ in hashed], np.int64)
 
 
-@dataclass
-class WordTables:
-    """What the model knows per word; the size is that of the vocabulary."""
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * STEP + second)
 
-    lower: np.ndarray  # probability of a word whatever comes before it
-    total: np.ndarray  # occurrences of a word before another
-    spare: np.ndarray  # probability that discounting leaves for unseen followers
-    before_unknown: np.ndarray  # count of (word, unknown)
-    after_unknown: np.ndarray  # count of (unknown, word)
-    discounts: np.ndarray  # for counts 0, 1, 2, and more
-    unknown_types: int
 
-    def log_probability(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-        left = np.maximum(counts - self.discounts[np.minimum(counts, 3).astype(np.int64)], 0)
-        known = left / np.maximum(self.total[first], 1) + self.spare[first] * self.lower[second]
-        return np.log(known) - np.where(second == 0, np.log(self.unknown_types), 0.0)
+def added_up(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and the sum of each one's counts."""
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.ones(len(first), bool)
+    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return first[new], second[new], np.bincount(np.cumsum(new) - 1, counts[order]).astype(np.uint32)
 
 
-def word_tables(pair_counts: DataFrame, size: int, unknown_types: int) -> WordTables:
-    """Sum what each shard says about each word."""
-    names = ["total", "ones", "twos", "more", "contexts", "before_unknown", "after_unknown"]
+def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
+    """One row per shard: its distinct pairs in order, and how often each occurs."""
 
-    def per_word(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pairs, counts in zip(batch["pairs"], batch["counts"]):
-                pairs, counts = np.frombuffer(pairs, np.uint32), np.frombuffer(counts, np.uint32)
-                first, second = (pairs >> np.uint32(16)).astype(int), (pairs & np.uint32(0xFFFF)).astype(int)
-                columns = [np.bincount(first, counts, size)]
-                columns += [np.bincount(first, mask, size) for mask in (counts == 1, counts == 2, counts > 2)]
-                columns.append(np.bincount(second, minlength=size))
-                columns.append(np.bincount(first, counts * (second == 0), size))
-                columns.append(np.bincount(second, counts * (first == 0), size))
-                yield pd.DataFrame(dict(zip(names, columns)), dtype=float).assign(word=range(size)).query("total + contexts > 0")
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            first, second, _ = word_pairs(batch["text"])
+            columns = added_up(first, second, np.ones(len(first)))
+            order, places = by_shard(pair_keys(*columns[:2]), shards)
+            columns = [values[order] for values in columns]
+            rows = [(shard, *(values[at].tobytes() for values in columns)) for shard, at in places]
+            yield pd.DataFrame(rows, columns=["shard", "first", "second", "counts"])
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        columns = added_up(joined(rows["first"], np.uint64), joined(rows["second"], np.uint64), joined(rows["counts"], np.uint32))
+        row = (rows["shard"].iloc[0], *(values.tobytes() for values in columns))
+        return pd.DataFrame([row], columns=["shard", "first", "second", "counts"])
+
+    return docs.select("text").mapInPandas(packed, PAIRS_SCHEMA).groupBy("shard").applyInPandas(summed, PAIRS_SCHEMA)
+
+
+def smoothing(pair_counts: DataFrame) -> tuple[np.ndarray, float, int]:
+    """What is taken off the counts 0, 1, 2 and more, off the contexts of a word, and the number of pairs."""
 
     def few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for counts in batch["counts"]:
                 times = np.bincount(np.minimum(np.frombuffer(counts, np.uint32), 5), minlength=6)
-                yield pd.DataFrame({"times": range(1, 5), "n": times[1:5]})
+                yield pd.DataFrame({"times": range(1, 6), "n": times[1:]})
 
-    schema = ", ".join(f"{name} double" for name in [*names]) + ", word int"
-    sums = pair_counts.mapInPandas(per_word, schema).groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
-    table = sums.toPandas().set_index("word").reindex(range(size), fill_value=0.0)
-    rows = pair_counts.mapInPandas(few, "times int, n bigint").groupBy("times").agg(F.sum("n").alias("n")).collect()
-    n = {1: 0, 2: 0, 3: 0, 4: 0} | {row.times: row.n for row in rows}
+    rows = pair_counts.select("counts").mapInPandas(few, "times int, n bigint").groupBy("times").agg(F.sum("n").alias("n"))
+    n = dict.fromkeys(range(1, 6), 0) | {row.times: row.n for row in rows.collect()}
     share = n[1] / max(1, n[1] + 2 * n[2])
     discounts = np.array([0.0] + [k - (k + 1) * share * n[k + 1] / max(1, n[k]) for k in (1, 2, 3)])
-    discounts = np.clip(discounts, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-    total = table["total"].to_numpy()
-    spare = table[["ones", "twos", "more"]].to_numpy() @ discounts[1:] / np.maximum(total, 1)
-    contexts = table["contexts"].to_numpy()
-    floor = share * np.count_nonzero(contexts) / max(1.0, contexts.sum())
-    lower = np.maximum(contexts - share, 0) / max(1.0, contexts.sum()) + max(floor, 1e-6) / size
-    return WordTables(
-        lower, total, np.where(total > 0, spare, 1.0), table["before_unknown"].to_numpy(),
-        table["after_unknown"].to_numpy(), discounts, unknown_types,
-    )
+    return np.clip(discounts, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3]), max(share, 0.1), sum(n.values())
 
 
-def log_probabilities(docs: DataFrame, ids: dict[bytes, int], tables: WordTables, pair_counts: DataFrame, shards: int) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``log_p``, the sum over the document's words.
+def word_sums(pair_counts: DataFrame, discounts: np.ndarray, shards: int) -> DataFrame:
+    """For each shard, the sums over all shards for the words in its pairs, and for the words it keeps (``own``).
+
+    The sums are a word's occurrences before another, what discounting takes off them,
+    and the number of different words before it.
+    """
+
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                first, second = np.frombuffer(row.first, np.uint64), np.frombuffer(row.second, np.uint64)
+                counts = np.frombuffer(row.counts, np.uint32)
+                words, places = np.unique(np.concatenate([first, second]), return_inverse=True)
+                before, after = places[: len(first)], places[len(first) :]
+                sums = [np.bincount(before, counts, len(words)), np.bincount(before, discounts[np.minimum(counts, 3)], len(words))]
+                sums = np.stack([*sums, np.bincount(after, minlength=len(words))], axis=1).astype(np.float32)
+                order, parts = by_shard(words, shards)
+                rows = [(keeper, row.shard, words[order[at]].tobytes(), sums[order[at]].tobytes()) for keeper, at in parts]
+                yield pd.DataFrame(rows, columns=["keeper", "shard", "words", "sums"])
+
+    def answered(rows: pd.DataFrame) -> pd.DataFrame:
+        words, places = np.unique(joined(rows["words"], np.uint64), return_inverse=True)
+        parts = joined(rows["sums"], np.float32).reshape(-1, 3)
+        sums = np.stack([np.bincount(places, part) for part in parts.T], axis=1).astype(np.float32)
+        ends = np.cumsum(rows["words"].str.len() // 8)
+        out = [(int(rows["keeper"].iloc[0]), True, words.tobytes(), sums.tobytes())]
+        for shard, asked_for, at in zip(rows["shard"], rows["words"], np.split(places, ends[:-1])):
+            out.append((shard, False, asked_for, sums[at].tobytes()))
+        return pd.DataFrame(out, columns=["shard", "own", "words", "sums"])
+
+    parts = pair_counts.mapInPandas(asked, "keeper int, shard int, words binary, sums binary")
+    return parts.groupBy("keeper").applyInPandas(answered, "shard int, own boolean, words binary, sums binary")
+
+
+def model_values(pair_counts: DataFrame, shards: int) -> tuple[DataFrame, float]:
+    """The values of all words and pairs by shard, and the log probability of an unknown word.
+
+    A word's value is what it adds to that of an unknown word, a pair's what it adds to
+    those of its words. The most frequent ones are given a second time, with whole keys.
+    """
+    discounts, share, n_pairs = smoothing(pair_counts)
+
+    def valued(pairs: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        own, others = told[told["own"]], told[~told["own"]]
+        words, sums = joined(own["words"], np.uint64), joined(own["sums"], np.float32).reshape(-1, 3)
+        word_values = np.log(sums[:, 1] / sums[:, 0]) + np.log(sums[:, 2] / share)
+        first, second = joined(pairs["first"], np.uint64), joined(pairs["second"], np.uint64)
+        counts = joined(pairs["counts"], np.uint32)
+        known, known_sums = joined(others["words"], np.uint64), joined(others["sums"], np.float32).reshape(-1, 3)
+        order = np.argsort(known)
+        sums_of = lambda wanted, column: known_sums[order[np.searchsorted(known, wanted, sorter=order)], column]
+        unseen = sums_of(first, 1) * (sums_of(second, 2) / (n_pairs + share))
+        pair_values = np.log1p((counts - discounts[np.minimum(counts, 3)]) / unseen)
+        keys = np.concatenate([words, pair_keys(first, second)])
+        values = np.concatenate([word_values, pair_values]).astype(np.float32)
+        common = np.argsort(-np.concatenate([sums[:, 0], counts]), kind="stable")[: max(1, COMMON // shards)]
+        order = np.argsort(shortened(keys))
+        shard = int((pairs if len(pairs) else told)["shard"].iloc[0])
+        row = (shard, to_bytes(keys[order]), values[order].tobytes(), keys[common].tobytes(), values[common].tobytes())
+        return pd.DataFrame([row], columns=["shard", "keys", "values", "common_keys", "common_values"])
+
+    schema = "shard int, keys binary, values binary, common_keys binary, common_values binary"
+    told = word_sums(pair_counts, discounts, shards).groupBy("shard")
+    values = pair_counts.groupBy("shard").cogroup(told).applyInPandas(valued, schema)
+    return values, float(np.log(share / (n_pairs + share)))
+
+
+def log_probabilities(docs: DataFrame, model: DataFrame, unknown: float, shards: int) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_ends`` and ``log_p``, the sum over the document's words and ends.
 
     A batch of documents sends one row to each shard and gets one back, so the number
     of rows does not grow with documents times shards.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((ids, tables))
-    sent = "shard int, batch bigint, owners binary, sizes binary, pairs binary"
+    rows = model.select("common_keys", "common_values").collect()
+    common, values = joined((row[0] for row in rows), np.uint64), joined((row[1] for row in rows), np.float32)
+    order = np.argsort(common)
+    # A last entry that no key is placed behind.
+    shared = docs.sparkSession.sparkContext.broadcast((np.append(common[order], np.uint64(2**64 - 1)), np.append(values[order], 0)))
+    sent = "shard int, batch bigint, owners binary, sizes binary, keys binary"
     back = "batch bigint, doc_ids binary, owners binary, sizes binary, log_p binary"
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs with an unknown word are scored here and leave as sums, below the shards' numbers."""
-        ids, tables = shared.value
+        """What the common values give is added up here and leaves as sums, below the shards' numbers."""
+        common, values = shared.value
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches), task << 32):
-            coded = [coded_pairs(text, ids) for text in batch["text"]]
-            sizes = np.array([len(pairs) for pairs in coded], np.uint32)
-            owners = np.repeat(np.arange(len(coded), dtype=np.uint32), sizes)
-            pairs = np.concatenate(coded)
-            first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-            local = (first == 0) | (second == 0)
-            counts = np.where(first == 0, tables.after_unknown[second], tables.before_unknown[first])[local]
-            sums = np.bincount(owners[local], tables.log_probability(pairs[local], counts), len(coded))
+            first, second, sizes = word_pairs(batch["text"])
+            keys = np.stack([second, pair_keys(first, second)], axis=1).ravel()
+            owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), 2 * sizes)
+            at = np.searchsorted(common, keys)
+            local = common[at] == keys
+            sums = sizes * unknown + np.bincount(owners[local], values[at[local]], len(sizes))
             doc_ids = batch["doc_id"].fillna(NO_ID).to_numpy(np.int64)
-            rows = [(-1 - task, number, doc_ids.tobytes(), sizes.tobytes(), sums.tobytes())]
-            pairs, owners = pairs[~local], owners[~local]
-            order, numbers, starts = by_shard(pairs, shards)
-            pairs, owners = pairs[order], owners[order]
-            for shard, a, b in zip(numbers, starts, starts[1:]):
-                own, sizes = np.unique(owners[a:b], return_counts=True)
-                rows.append((shard, number, own.tobytes(), sizes.astype(np.uint32).tobytes(), pairs[a:b].tobytes()))
-            yield pd.DataFrame(rows, columns=["shard", "batch", "owners", "sizes", "pairs"])
+            rows = [(-1 - task, number, doc_ids.tobytes(), sizes.astype(np.uint32).tobytes(), sums.tobytes())]
+            keys, owners = keys[~local], owners[~local]
+            order, places = by_shard(keys, shards)
+            keys, owners = keys[order], owners[order]
+            for shard, at in places:
+                own, n = np.unique(owners[at], return_counts=True)
+                rows.append((shard, number, own.tobytes(), n.astype(np.uint32).tobytes(), to_bytes(keys[at])))
+            yield pd.DataFrame(rows, columns=["shard", "batch", "owners", "sizes", "keys"])
 
     def scored(key: tuple, documents: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        known = np.frombuffer(b"".join(model["pairs"]), np.uint32)
-        counts = np.append(np.frombuffer(b"".join(model["counts"]), np.uint32), np.uint32(0))
+        known = np.append(from_bytes(b"".join(model["keys"])), np.uint64(2**64 - 1))
+        values = np.append(joined(model["values"], np.float32), np.float32(0))
         out = []
         for row in documents.itertuples():
             if key[0] < 0:
-                out.append((row.batch, row.owners, b"", row.sizes, row.pairs))
+                out.append((row.batch, row.owners, b"", row.sizes, row.keys))
                 continue
-            pairs, sizes = np.frombuffer(row.pairs, np.uint32), np.frombuffer(row.sizes, np.uint32)
-            at = np.searchsorted(known, pairs)
-            found = np.append(known, np.uint32(0))[at] == pairs
-            values = shared.value[1].log_probability(pairs, np.where(found, counts[at], 0))
-            sums = np.add.reduceat(values, np.cumsum(sizes, dtype=np.int64) - sizes)
-            out.append((row.batch, b"", row.owners, b"", sums.tobytes()))
+            keys, sizes = from_bytes(row.keys), np.frombuffer(row.sizes, np.uint32)
+            at = np.searchsorted(known, keys)
+            found = np.where(known[at] == keys, values[at], 0)
+            sums = np.add.reduceat(found, np.cumsum(sizes, dtype=np.int64) - sizes)
+            out.append((row.batch, b"", row.owners, b"", sums.astype(np.float32).tobytes()))
         return pd.DataFrame(out, columns=["batch", "doc_ids", "owners", "sizes", "log_p"])
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
@@ -220,14 +264,15 @@ def log_probabilities(docs: DataFrame, ids: dict[bytes, int], tables: WordTables
         head = rows[own].iloc[0]
         log_p = np.frombuffer(head.log_p, np.float64).copy()
         for row in rows[~own].itertuples():
-            log_p[np.frombuffer(row.owners, np.uint32)] += np.frombuffer(row.log_p, np.float64)
-        sizes = np.frombuffer(head.sizes, np.uint32)
-        return pd.DataFrame({"doc_id": np.frombuffer(head.doc_ids, np.int64), "n_words": sizes, "log_p": log_p})
+            log_p[np.frombuffer(row.owners, np.uint32)] += np.frombuffer(row.log_p, np.float32)
+        sizes = np.frombuffer(head.sizes, np.uint32).astype(np.int64)
+        ends = np.minimum(sizes, 1)
+        return pd.DataFrame({"doc_id": np.frombuffer(head.doc_ids, np.int64), "n_words": sizes - ends, "n_ends": ends, "log_p": log_p})
 
     parts = docs.select("doc_id", "text").mapInPandas(packed, sent).groupBy("shard")
-    scores = parts.cogroup(pair_counts.groupBy("shard")).applyInPandas(scored, back)
-    sums = scores.groupBy("batch").applyInPandas(summed, "doc_id bigint, n_words bigint, log_p double")
-    totals = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_p").alias("log_p"))
+    scores = parts.cogroup(model.select("shard", "keys", "values").groupBy("shard")).applyInPandas(scored, back)
+    sums = scores.groupBy("batch").applyInPandas(summed, "doc_id bigint, n_words bigint, n_ends bigint, log_p double")
+    totals = sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_words", "n_ends", "log_p")))
     return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
@@ -249,14 +294,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, kept_quantile: float =
     training = docs.select("doc_id", "text").join(trusted.where(~held_out), "doc_id", "left_semi")
     shards = max(1, docs.rdd.getNumPartitions())
 
-    words = stored(count_words(training), "word-counts")
-    frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    ids = {bytes(row.word): i for i, row in enumerate(frequent, 1)}
-    pair_counts = stored(count_pairs(training, ids, shards), "pair-counts")
-    tables = word_tables(pair_counts, len(ids) + 1, max(1, words.count() - len(ids)))
-
-    scores = stored(log_probabilities(docs, ids, tables, pair_counts, shards), "scores")
-    perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_p") / F.col("n_words")))
+    pair_counts = stored(count_pairs(training, shards), "pair-counts")
+    values, unknown = model_values(pair_counts, shards)
+    scores = stored(log_probabilities(docs, stored(values, "model-values"), unknown, shards), "scores")
+    perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_p") / (F.col("n_words") + F.col("n_ends"))))
     languages = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"))
     same = languages["doc_id"].eqNullSafe(scores["doc_id"])
     judged = languages.join(scores, same).select(languages["doc_id"], "lang", "n_words", perplexity.alias("perplexity"))

@@ -85,6 +85,19 @@ def test_quality_verdicts_tell_prose_from_shuffled_words(spark):
     assert len((kept - good) & unseen) <= 0.03 * len(unseen - good)
 
 
+def test_quality_model_knows_every_trusted_word(spark):
+    """Rare words after far more frequent ones than any fixed vocabulary would hold."""
+    frequent = " ".join(f"w{i}" for i in range(70_000))
+    rows = [(i, frequent, "en", "site", 1) for i in range(2)]
+    rows += [(i, f"rare{i % 10} words stand here", "en", "site", 1) for i in range(2, 42)]
+    rows += [(100, "rare3 rare4 rare5", "en", "site", 1), (101, "new3 new4 new5", "en", "site", 1)]
+    rows = [(i, " ".join([text] * 5) if i < 2 else text, *rest) for i, text, *rest in rows]
+    labels = spark.createDataFrame([(i, 1) for i in range(42)], "doc_id bigint, quality int")
+    verdicts = language_model.quality_verdicts(spark.createDataFrame(rows, DOCS_SCHEMA), labels)
+    perplexity = {row.doc_id: row.perplexity for row in verdicts.collect()}
+    assert perplexity[100] < 0.9 * perplexity[101]
+
+
 def test_quality_without_trusted_text_rejects_only_wordless_rows(spark, docs, texts):
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id bigint, quality int")
     rows = language_model.quality_verdicts(docs, labels).collect()
