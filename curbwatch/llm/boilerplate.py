@@ -5,8 +5,8 @@ partial sketches are merged by the aggregation. Lines whose estimate is too clos
 the threshold to decide are counted exactly. The earliest copy of a boilerplate line
 stays, so no content leaves the corpus.
 
-Lines are compared without surrounding spaces. Short ones are left alone: they recur by
-chance.
+Lines are compared without surrounding spaces. Their length does not matter: menu entries
+are short. Blank lines are layout and stay.
 
 Defined results: a missing text stays missing, and so do repeated rows, which are
 changed alike. Lines from a row without ``source`` add no site. Among rows that
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from curbwatch.session import new_work_dir
 
 MIN_SITES = 10
-MIN_LINE_CHARS = 20
 # Relative standard deviation of the sketches; estimates within three of it are checked.
 DEVIATION = 0.05
 # Tasks that the places of one line are dealt over: a third of all rows may repeat a line.
@@ -37,10 +36,10 @@ def row_key() -> Column:
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """Every line long enough to judge: its hash, site and place."""
+    """Every line that is not blank: its hash, site and place."""
     lines = docs.select("doc_id", "source", row_key().alias("row_key"), F.posexplode(F.split("text", "\n", -1)))
     line = F.trim("col")
-    return lines.where(F.length(line) >= MIN_LINE_CHARS).select(
+    return lines.where(line.rlike(r"\S")).select(
         F.xxhash64(line).alias("line_hash"), F.pmod("row_key", F.lit(SPREAD)).alias("share"),
         "source", "doc_id", "row_key", F.col("pos").alias("line_no"),
     )

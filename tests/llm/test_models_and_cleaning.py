@@ -106,7 +106,7 @@ def test_quality_without_trusted_text_rejects_only_wordless_rows(spark, docs, te
 
 def test_boilerplate_of_many_sites_keeps_its_first_copy(spark):
     menu, local = "Home | About us | Contact | Imprint", "A line that only one site repeats"
-    rows = [(i, f"text {i}\n {menu}\n{local if i < 30 else 'end'}", "en", f"site{i % 12 if i >= 30 else 0}", 1) for i in range(60)]
+    rows = [(i, f"text {i}\n {menu}\n{local if i < 30 else f'end {i}'}", "en", f"site{i % 12 if i >= 30 else 0}", 1) for i in range(60)]
     few = "Nine sites carry this line, one too few"
     rows += [(100 + i, few, "en", f"site{i}", 1) for i in range(9)]
     out = {row.doc_id: row for row in boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCS_SCHEMA)).collect()}
@@ -115,6 +115,12 @@ def test_boilerplate_of_many_sites_keeps_its_first_copy(spark):
     assert all(out[100 + i].text == few for i in range(9))
 
 
+def test_short_boilerplate_is_removed_and_blank_lines_stay(spark):
+    rows = [(i, f"text {i}\n\n \t\nRead more\nend {i}", "en", f"site{i}", 1) for i in range(12)]
+    out = {row.doc_id: row.text for row in boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCS_SCHEMA)).collect()}
+    assert out == {i: text if i == 0 else text.replace("Read more\n", "") for i, text, *_ in rows}
+
+
 def test_long_benchmark_spans_are_cut_and_short_ones_stay(spark):
     item = " ".join(f"item{i}" for i in range(60))
     filler = " ".join(f"w{i}" for i in range(3000))
