@@ -10,7 +10,7 @@ The key appears in query plans and event logs: protect those like the key.
 
 Defined results: a missing text stays missing; text without personal data is
 returned unchanged; digits that fail a format's check (a card's check digit, an
-impossible date) stay as they are. Repeated rows are changed alike. All columns of
+impossible date, a North American area code below 200) stay as they are. Repeated rows are changed alike. All columns of
 the input are returned; one that is named ``n_replaced`` is replaced.
 """
 
@@ -25,8 +25,20 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?<!\d)(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
+# Country codes but 1, whose numbers are those above; none is the start of another.
+COUNTRIES = [
+    "7",
+    "2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]",
+    r"21[1-368]|2[2346]\d|25[0-8]|29[017-9]|35\d|37[0-8]|38[0-35-79]|42[013]|50\d|59\d|67[02-9]|68[0-35-9]|69[0-2]"
+    r"|80[08]|85[02356]|87[0-38]|88[0-368]|96[0-8]|97[0-79]|99[2-68]",
+]
+# The digits that may follow them; a whole number has 15 at most.
+LENGTHS = ["10", "7,13", "5,12"]
+ABROAD = r"(?<![\w+])\+(?:%s)(?!\d)" % "|".join(
+    rf"(?:{codes})(?:[ ./-]?\(?\d\)?){{{length}}}" for codes, length in zip(COUNTRIES, LENGTHS)
+)
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join([EMAIL, DATE, ADDRESS, PHONE, CARD])
+ANY = "|".join([EMAIL, DATE, ADDRESS, PHONE, ABROAD, CARD])
 
 ROUNDS = 8
 # Days from 1900-01-01 that dates are permuted within: the square of 270.
@@ -86,11 +98,15 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(parts, F.lit(0), lambda total, p: total + p)
 
 
+def power(n: Column) -> Column:
+    """10 to the ``n``."""
+    return F.rpad(F.lit("1"), n + 1, "0").cast("bigint")
+
+
 def card(found: Column, key: str) -> Column:
     digits = digits_of(found)
     size = F.length(digits) - 1
     low_size = F.floor(size / 2).cast("int")
-    power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("bigint")
     payload = F.substring(digits, F.lit(1), size).cast("bigint")
     new = F.lpad(permuted(payload, power(size - low_size), power(low_size), key, "card").cast("string"), size, "0")
     check = (10 - check_sum(F.concat(new, F.lit("0"))) % 10) % 10
@@ -110,6 +126,18 @@ def phone(found: Column, key: str) -> Column:
     return refilled(found, changed)
 
 
+def phone_abroad(found: Column, key: str) -> Column:
+    """Country code and leading zeros stay; the rest becomes another number of as many digits."""
+    digits = digits_of(found)
+    start = F.regexp_extract(digits, f"^(?:{'|'.join(COUNTRIES)})0*", 0)
+    number = F.substring(digits, F.length(start) + 1, F.length(digits))
+    size = F.length(number) - 1
+    low_size = F.floor(size / 2).cast("int")
+    least = power(size)
+    new = permuted(number.cast("bigint") - least, 9 * power(size - low_size), power(low_size), key, "abroad") + least
+    return F.when(size >= 0, refilled(found, F.concat(start, new.cast("string"))))
+
+
 def address(found: Column, key: str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("bigint"))
     value = F.aggregate(parts, long(0), lambda total, p: total * 256 + p)
@@ -135,7 +163,7 @@ def email(found: Column, key: str) -> Column:
 
 
 KINDS: list[tuple[str, Callable[[Column, str], Column]]] = [
-    (EMAIL, email), (DATE, date), (ADDRESS, address), (PHONE, phone), (CARD, card),
+    (EMAIL, email), (DATE, date), (ADDRESS, address), (PHONE, phone), (ABROAD, phone_abroad), (CARD, card),
 ]
 
 

@@ -58,6 +58,20 @@ def test_different_values_get_different_pseudonyms(spark):
         assert all(re.fullmatch(r"\d{3}-\d{3}-\d{4}|\d{4}-\d\d-\d\d", text) for text in changed)
 
 
+def test_telephone_numbers_of_other_countries(spark):
+    # Made up for the test.
+    numbers = ["+49 30 901820", "+33 1 23 45 67 89", "+34 912-345-678", "+49 (0)30 901821", "+4915112345678", "+352 26 12 34"]
+    changed = pseudonymised(spark, [f"Tel. {number}, abends" for number in numbers])
+    for number, (text, n) in zip(numbers, changed):
+        form = re.sub(r"\d", r"\\d", re.escape(number))
+        assert n == 1 and number not in text and re.fullmatch(rf"Tel\. {form}, abends", text)
+        assert text[5:8] == number[:3]
+    many = [f"+49 30 {i}" for i in range(901000, 901400)]
+    assert len({text for text, _ in pseudonymised(spark, many)}) == len(many)
+    plain = ["+999 123 456 78", "+49 30", "+1 (017) 555-7713"]
+    assert pseudonymised(spark, plain) == [(text, 0) for text in plain]
+
+
 def test_pseudonymising_uses_no_python_workers(docs):
     plan = pseudonyms.pseudonymise(docs, "key")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
