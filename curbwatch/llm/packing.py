@@ -29,10 +29,10 @@ from curbwatch.llm.tokens import encoder
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 SHARD_TOKENS = 4_000_000
-# BM25's usual term saturation and length weight, and the highest-weighted terms of
-# a seed that make up its query.
+# BM25's usual term saturation and length weight.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-QUERY_TERMS = 24
+# Terms in more than this share of a shard's documents are kept as whole rows, which add up faster.
+COMMON_SHARE = 1 / 8
 
 PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -67,19 +67,23 @@ class Index:
         self.posted, self.posted_weight = docs[order], self.weight[order]
         self.first = np.concatenate([[0], np.cumsum(spread)])
         self.shared = spread[self.term] > 1
+        common = spread > COMMON_SHARE * len(texts)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((np.count_nonzero(common), len(texts)), np.float32)
+        entries = common[self.term]
+        self.rows[self.row[self.term[entries]], docs[entries]] = self.weight[entries]
 
     def scores(self, seed: int) -> np.ndarray:
-        """Score of every document of the shard for the seed's strongest terms."""
+        """Score of every document of the shard for all words of the seed."""
         own = slice(self.bounds[seed], self.bounds[seed + 1])
         terms = self.term[own][self.shared[own]]
-        if len(terms) > QUERY_TERMS:
-            strength = self.weight[own][self.shared[own]]
-            terms = terms[np.argpartition(-strength, QUERY_TERMS)[:QUERY_TERMS]]
+        rows = self.row[terms]
+        scores, terms = self.rows[rows[rows >= 0]].sum(axis=0), terms[rows < 0]
         if not len(terms):
-            return np.zeros(len(self.bounds) - 1)
+            return scores
         spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
         found = np.concatenate([self.posted[at] for at in spans])
-        return np.bincount(found, np.concatenate([self.posted_weight[at] for at in spans]), len(self.bounds) - 1)
+        return scores + np.bincount(found, np.concatenate([self.posted_weight[at] for at in spans]), len(scores))
 
 
 @dataclass

@@ -91,6 +91,13 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert short <= docs.rdd.getNumPartitions()
 
 
+def test_packing_finds_neighbours_by_any_shared_word():
+    rare = " ".join(f"rare{i}" for i in range(40))
+    texts = [f"{rare} common", rare, *["common here"] * 3, *["nothing alike"] * 40]
+    scores = packing.Index(texts).scores(0)
+    assert scores[1] > scores[2] == scores[4] > 0 == scores[5]
+
+
 def test_token_files_round_trip(docs, texts, scratch):
     manifest = token_files.write_token_files(docs, tokenizer_path(BYTE_BPE), scratch)
     rows = by_id(token_files.read_token_files(manifest, scratch).collect())
