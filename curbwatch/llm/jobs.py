@@ -16,12 +16,15 @@ from curbwatch.llm import (
     repetition,
     token_counts,
     token_files,
+    whitening,
 )
 from curbwatch.llm.tokens import tokenizer_path
 from curbwatch.session import new_work_dir, read_table
 
 # Stands in for the secret that a deployment passes to ``pseudonymise``.
 DEMONSTRATION_KEY = "replace-me"
+# Embeddings are whitened in steps of 1/64, moved up so that no usual entry is negative.
+EMBEDDING_STEPS, EMBEDDING_OFFSET = 64, 1_000_000
 
 
 def pack_by_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +105,9 @@ def boilerplate_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without later copies of lines that many sites share."""
     cleaned = boilerplate.remove_boilerplate(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading components of all embeddings, whitened."""
+    vector = whitening.quantised(F.col("embedding"), EMBEDDING_STEPS, EMBEDDING_OFFSET)
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", vector.alias("vector")))
