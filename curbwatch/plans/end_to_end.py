@@ -19,6 +19,7 @@ from curbwatch.sources.documents import load_history_documents
 from curbwatch.sources.ticket_files import ticket_line_records, write_topic_records
 from curbwatch.streaming import drone_stream
 from curbwatch.streaming.history_stream import start_document_store
+from curbwatch.streaming.loads import read_stored
 from curbwatch.streaming.topics import drain, read_topic_stream
 
 FEED_SCHEMA = "drone_id string, message_type string, minute_stamp string, image_id string, location string"
@@ -58,7 +59,7 @@ def patrol_to_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "patrol-to-dashboard")
     publish_drone_messages(read_table(spark, tables_dir, "patrol_observations"), f"{work}/topic")
     start_dashboard(spark, f"{work}/topic", work)
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{work}/feed")
+    return read_stored(spark, f"{work}/feed", FEED_SCHEMA)
 
 
 REPLAY_TO_REPORTS_SQL = f"WITH parking_tickets AS ({HISTORY_SOURCES_UNION_SQL}) {VIOLATION_REPORTS_SQL}"
