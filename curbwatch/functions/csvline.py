@@ -17,6 +17,8 @@ from curbwatch.functions.columns import as_column, decimal_integer
 from curbwatch.schema import TICKET_FIELDS
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Spark's parser gives up on a line with more fields than 20,480.
+MOST_COMMAS = 20_000
 # All 51 fields as text, the schema every line is read with.
 _TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for _, name, _ in TICKET_FIELDS)
 # Quoted text; a doubled quote is the end of one match and the start of the next. Removing
@@ -24,9 +26,33 @@ _TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for _, name, _ in TICKET_FIELDS)
 _QUOTED_FIELD = r'"[^"]*"'
 
 
+def commas(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+
+
+def first_fields(line: Column, count: int) -> Column:
+    """A line up to its ``count``-th comma outside double quotes."""
+
+    def add(state: Column, part: Column) -> Column:
+        outside, left = state["outside"], state["left"]
+        cut = F.when(outside & (commas(part) >= left), F.call_function("substring_index", part, F.lit(","), left)).otherwise(part)
+        quote = F.when(state["first"], F.lit("")).otherwise(F.lit('"'))
+        return F.when(left <= 0, state).otherwise(
+            F.struct(
+                F.concat(state["text"], quote, cut).alias("text"), (left - F.when(outside, commas(part)).otherwise(0)).alias("left"),
+                (~outside).alias("outside"), F.lit(False).alias("first"),
+            )
+        )
+
+    start = F.struct(F.lit("").alias("text"), F.lit(count).alias("left"), F.lit(True).alias("outside"), F.lit(True).alias("first"))
+    return F.aggregate(F.split(line, '"', -1), start, add, lambda state: state["text"])
+
+
 def parsed_line(line: Column | str) -> Column:
-    """The 51 fields of a CSV line as one struct of text values."""
-    return F.from_csv(as_column(line), _TEXT_SCHEMA, CSV_OPTIONS)
+    """The 51 fields of a CSV line as one struct of text values; further fields are ignored."""
+    text = as_column(line)
+    short = F.when(commas(text) > MOST_COMMAS, first_fields(text, len(TICKET_FIELDS))).otherwise(text)
+    return F.from_csv(short, _TEXT_SCHEMA, CSV_OPTIONS)
 
 
 def typed_fields(parsed: Column) -> list[Column]:

@@ -37,13 +37,13 @@ def approx_plate_heavy_hitters(tickets: DataFrame, phi: float = 0.001, eps: floa
     """Plates on at least ``phi`` of all tickets, with their counts.
 
     Counts are aggregated map-side before the shuffle, which keeps one partial
-    count per plate and task; the total N (NULL plates included) is a scalar
-    over the same aggregate, so the history is scanned once. The counts are
+    count per plate and task; the total N (NULL plates included) is a row count,
+    which reads no column. The counts are
     exact, which is within any ``eps``; a plate below ``(phi - eps) N`` is never
     reported.
     """
     counts = tickets.groupBy("plate_id").agg(F.count(F.lit(1)).alias("estimated_count"))
-    total = counts.select(F.sum("estimated_count")).scalar()
+    total = tickets.select(F.count(F.lit(1))).scalar()
     return counts.where(
         F.col("plate_id").isNotNull() & (F.col("estimated_count") >= F.lit(phi) * total)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import sql_parts as sq
 from curbwatch.functions.messages import location_label
+from curbwatch.operators.reports import domain_columns
 from curbwatch.session import new_work_dir, read_history
 
 DOMAINS = ("location", "code", "description")
@@ -88,7 +89,7 @@ def location_label_collisions(tickets: DataFrame) -> DataFrame:
 def value_domains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three domains as dimension tables and return them as one table."""
     target = new_work_dir(spark, "domains")
-    write_value_domains(read_history(spark, tables_dir), target)
+    write_value_domains(domain_columns(read_history(spark, tables_dir)), target)
     parts = [
         spark.read.parquet(f"{target}/{d}").select(F.lit(d).alias("domain"), "value_1", "value_2")
         for d in DOMAINS

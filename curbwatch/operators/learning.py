@@ -21,6 +21,9 @@ from curbwatch.schema import ALERT_TYPES
 from curbwatch.session import read_history, read_messages, work_root
 
 
+CLUSTER_SCHEMA = "cluster int, latitude double, longitude double, tickets bigint, mean_distance double"
+
+
 def ticket_coordinates(tickets: DataFrame) -> DataFrame:
     """Tickets with readable coordinates as doubles, within valid latitude and longitude."""
     lat = F.col("latitude").try_cast("double")
@@ -42,6 +45,8 @@ def ticket_geo_clusters(tickets: DataFrame, k: int = 8, seed: int = 11, max_iter
         ticket_coordinates(tickets)
     ).select("lat", "lon", "features").cache()
     try:
+        if points.isEmpty():
+            return tickets.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(points)
         assigned = model.transform(points)
         centres = model.clusterCenters()
@@ -105,12 +110,17 @@ def violation_code_imputation(tickets: DataFrame) -> DataFrame:
 
     Trained on tickets with a known code. Output: ``summons_number``,
     ``fiscal_year``, ``violation_code`` as stored, ``violation_description``,
-    ``predicted_code`` and ``confidence``.
+    ``predicted_code`` and ``confidence``, which are NULL if no code is known at all.
     """
     known = F.col("violation_code").isNotNull() & F.col("violation_code").rlike(KNOWN_CODE_PATTERN)
-    model = code_imputation_model(tickets.where(known))
     missing = tickets.where(~F.coalesce(known, F.lit(False)))
-    return predict_codes(model, missing).select(
+    if tickets.where(known).isEmpty():
+        predicted = missing.withColumns(
+            {"predicted_code": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
+    else:
+        predicted = predict_codes(code_imputation_model(tickets.where(known)), missing)
+    return predicted.select(
         "summons_number",
         "fiscal_year",
         "violation_code",

@@ -555,13 +555,10 @@ approx_distinct_locations_per_drone_job = _job(approx_distinct_locations_per_dro
 
 
 def malformed_message_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write failing records to a quarantine table and return it.
-
-    The passing records that :func:`split_malformed_messages` hands on are
-    left to the caller's next step.
-    """
+    """Write failing records to a quarantine table and the others to a clean topic; return the former."""
     work = new_work_dir(spark, "message-quarantine")
-    split_malformed_messages(read_messages(spark, tables_dir), f"{work}/quarantine")
+    passed = split_malformed_messages(read_messages(spark, tables_dir), f"{work}/quarantine")
+    passed.write.parquet(f"{work}/passed")
     return spark.read.parquet(f"{work}/quarantine")
 
 

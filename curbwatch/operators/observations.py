@@ -33,11 +33,16 @@ def drone_messages_of(observations: DataFrame) -> DataFrame:
     )
 
 
-def publish_drone_messages(observations: DataFrame, topic: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Encode observations and publish them to the drone topic; returns what was sent."""
+def publish_drone_messages(observations: DataFrame, topic: str, fmt: str = "parquet", **options: str) -> None:
+    """Encode observations and publish them to the drone topic.
+
+    A topic folder also keeps each message's ``obs_id``; a bus takes keys and values alone.
+    """
     messages = drone_messages_of(observations)
-    write_topic_records(messages, topic, fmt, **options)
-    return messages
+    if fmt == "kafka":
+        write_topic_records(messages, topic, fmt, **options)
+    else:
+        messages.write.format(fmt).options(**options).mode("append").save(topic)
 
 
 def image_run_counts(observations: DataFrame) -> DataFrame:
@@ -57,11 +62,10 @@ def observation_type_daily_counts(observations: DataFrame) -> DataFrame:
 
 
 def drone_message_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every patrol observation to a drone topic folder and return the messages."""
-    observations = read_table(spark, tables_dir, "patrol_observations")
+    """Publish every patrol observation to a drone topic folder and return the topic's messages."""
     topic = new_work_dir(spark, "drone-topic")
-    publish_drone_messages(observations, topic)
-    return drone_messages_of(observations)
+    publish_drone_messages(read_table(spark, tables_dir, "patrol_observations"), topic)
+    return spark.read.schema("obs_id bigint, key string, value string").parquet(topic)
 
 
 def image_run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

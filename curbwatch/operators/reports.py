@@ -166,7 +166,7 @@ def report_preview(tickets: DataFrame, report: str = "state", n: int = 20) -> Da
 
 
 def violation_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return violation_reports(read_history(spark, tables_dir))
+    return violation_reports(report_columns(read_history(spark, tables_dir)))
 
 
 def violation_reports_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:

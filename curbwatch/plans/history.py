@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.schema import HISTORY_COLUMNS, TICKET_COLUMNS
+from curbwatch.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, TICKET_COLUMNS
 from curbwatch.session import new_work_dir, read_history, read_table
 from curbwatch.sources.documents import (
     export_history_documents,
@@ -37,7 +37,7 @@ RELOADED_YEAR = 2016
 
 def read_history_table(spark: SparkSession, root: str) -> DataFrame:
     """A history table written partitioned by fiscal year, in history column order."""
-    return spark.read.parquet(root).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(root)
 
 
 def load_ticket_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

@@ -9,12 +9,17 @@ schema for every document instead of inferring one per file, and
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbwatch.functions.columns import decimal_integer
 from curbwatch.schema import TICKET_FIELDS
+from curbwatch.sources.inferred import fields_of
 
 # Every field is first read as JSON text (strings unescaped, other values as
 # their JSON text), so that numbers stored as strings can still be typed.
@@ -84,39 +89,39 @@ def write_documents(documents: DataFrame, target: str, fmt: str = "text", **opti
 def read_exported_documents(spark: SparkSession, source: str) -> DataFrame:
     """Documents stored as JSON Lines by :func:`write_documents`, with their summons number."""
     number = F.get_json_object("value", f"$['{TICKET_FIELDS[0][0]}']").cast("bigint")
-    lines = spark.read.schema("value string, fiscal_year int").text(source)
+    lines = spark.read.text(source)
+    if "fiscal_year" not in lines.columns:  # nothing is stored yet
+        lines = lines.withColumn("fiscal_year", F.lit(None))
+    lines = lines.withColumn("fiscal_year", F.col("fiscal_year").cast("int"))
     return lines.select(number.alias("summons_number"), "fiscal_year", F.col("value").alias("body"))
 
 
+def json_type_of(value: str | None) -> str:
+    """The JSON type of a value as written."""
+    if value is None:
+        return "null"
+    by_start = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    return by_start.get(value[0]) or ("float" if set(value) & set(".eE") else "integer")
+
+
 def json_field_types(docs: DataFrame) -> DataFrame:
     """How many documents hold each top-level field with each JSON type.
 
-    Each body is parsed once as a VARIANT and exploded into its top-level
-    fields, which gives each value's JSON kind exactly (string, boolean, null,
-    object, array or number). Numbers are then split into integers and floats
-    by their text, read through a string-valued map: a float always carries a
-    fraction or an exponent. Everything runs in built-in expressions, and the
-    count aggregates partially before the shuffle.
+    Every body is parsed once. A field that a document repeats counts by its last value;
+    bodies that are no JSON object have no fields.
     """
-    return docs.sparkSession.sql(
-        """
-        SELECT key AS field,
-               CASE
-                 WHEN kind = 'STRING' THEN 'string'
-                 WHEN kind = 'BOOLEAN' THEN 'boolean'
-                 WHEN kind = 'VOID' THEN 'null'
-                 WHEN kind LIKE 'OBJECT%' THEN 'object'
-                 WHEN kind LIKE 'ARRAY%' THEN 'array'
-                 WHEN from_json(body, 'map<string,string>')[key] RLIKE '[.eE]' THEN 'float'
-                 ELSE 'integer'
-               END AS json_type,
-               count(1) AS doc_count
-        FROM (SELECT body, field.key AS key, schema_of_variant(field.value) AS kind
-              FROM {docs}, LATERAL variant_explode(try_parse_json(body)) AS field)
-        GROUP BY 1, 2
-        """,
-        docs=docs.select("body"),
-    )
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for body in batch.column(0).to_pylist():
+                counts.update((field, json_type_of(value)) for field, value in fields_of(body).items())
+        columns = [[f for f, _ in counts], [t for _, t in counts], list(counts.values())]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=names)
+
+    names = ["field", "json_type", "doc_count"]
+    found = docs.select("body").mapInArrow(counted, "field string, json_type string, doc_count bigint")
+    return found.groupBy("field", "json_type").agg(F.sum("doc_count").alias("doc_count"))
 
 
 def _document_field_sql(original: str, kind: str) -> str:

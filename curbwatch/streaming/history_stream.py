@@ -21,18 +21,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch.functions.columns import once_per_row
 from curbwatch.functions.csvline import parsed_line, typed_fields
-from curbwatch.schema import HISTORY_COLUMNS
+from curbwatch.schema import HISTORY_COLUMNS, TICKET_FIELDS
 from curbwatch.sources.documents import export_history_documents
 from curbwatch.sources.ticket_files import number_file_lines, parse_ticket_lines
-from curbwatch.streaming.loads import load_name, write_load
+from curbwatch.streaming.loads import load_name, read_stored, write_load
 
+HISTORY_DDL = ", ".join([*(f"{name} {kind}" for _, name, kind in TICKET_FIELDS), "fiscal_year int"])
 TOPIC_RECORD = "key string, value string"
 LINE_TABLE = "file_name string, line_no bigint, line string"
 
 
 def read_loaded_history(spark: SparkSession, target: str) -> DataFrame:
     """The history rows loaded by the streams, without the load partition."""
-    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+    return read_stored(spark, target, HISTORY_DDL)
 
 
 def start_history_topic_load(

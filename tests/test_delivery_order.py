@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from curbwatch.operators import learning, messages
+from curbwatch.plans import streams
 from curbwatch.sources import ticket_files
 from curbwatch.streaming import drone_state, drone_stream, history_stream
 from curbwatch.streaming.topics import drain, read_topic_stream
-from tests.oracle import assert_same
+from tests.oracle import TABLES, assert_same
 
 VIEWS = {
     "hourly": (drone_state.start_hourly_counts, drone_state.read_hourly_counts, messages.MESSAGES_PER_DRONE_HOUR_SQL),
@@ -87,6 +89,32 @@ def test_long_quoted_field_and_blank_line(spark, scratch):
     assert ticket_files.read_ticket_csv(spark, f"{scratch}/files").count() == 2
 
 
+def test_line_with_more_fields_than_the_parser_takes(spark):
+    # Made-up lines: far too many fields, with and without quoted commas before them.
+    tail = "," * 30_000
+    rows = [("fy2016/a.csv", 2, "1000000001,AB" + tail), ("fy2016/a.csv", 3, '1000000002,"A,""B",NY' + tail)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    loaded = ticket_files.parse_ticket_lines(lines).orderBy("summons_number").collect()
+    assert [(r.summons_number, r.plate_id, r.registration_state) for r in loaded] == [
+        (1000000001, "AB", None), (1000000002, 'A,"B', "NY"),
+    ]
+    assert [r.reason for r in ticket_files.ticket_line_rejects(lines).collect()] == ["field_count"] * 2
+
+
+@pytest.mark.parametrize("keep", ["false", "NOT startswith(value, 'imageNotClear') AND NOT startswith(value, 'lowBattery')", "value IS NULL"])
+def test_streams_with_nothing_to_show(spark, data_dir, scratch, keep):
+    records = spark.read.parquet(f"{data_dir}/odd/drone_messages.parquet").where(keep)
+    pq.write_table(records.toArrow(), f"{scratch}/drone_messages.parquet")
+    for name in set(TABLES) - {"drone_messages"}:
+        pq.write_table(records.limit(0).toArrow(), f"{scratch}/{name}.parquet")
+    assert streams.alert_routing_stream_job(spark, scratch).collect() == []
+    assert streams.alert_feed_stream_job(spark, scratch).collect() == []
+    written = {row.branch: row.records for row in streams.stream_fan_out_job(spark, scratch).collect()}
+    assert written == {"archive": records.count(), "alerts": 0}
+    assert_same(streams.drone_status_upsert_job(spark, scratch), messages.DRONE_STATUS_SQL, scratch)
+    assert_same(streams.messages_per_drone_hour_stream_job(spark, scratch), messages.MESSAGES_PER_DRONE_HOUR_SQL, scratch)
+
+
 def test_forecast_ignores_stamps_from_the_future(spark):
     days = [(1, dt.date(2020, 4, day), 10) for day in range(1, 11)]
     schema = "drone_id int, day date, alerts bigint"
