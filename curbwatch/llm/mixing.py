@@ -34,6 +34,12 @@ SEED = 7
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def whole(value: Column) -> Column:
     return value.cast("bigint")
 
@@ -90,13 +96,12 @@ def mix(
     ``taken``, repeats counted: the document as often as it fits, then its start.
     """
     measure = F.regexp_count("text", F.lit(WORD)) if size is None else size
-    path = new_work_dir(docs.sparkSession, "sizes")
     # A struct makes a missing source equal to itself in joins.
-    docs.select(
+    columns = docs.select(
         "doc_id", F.struct("source").alias("source"), whole(F.coalesce(measure, F.lit(0))).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    ).write.parquet(path)
-    sized = docs.sparkSession.read.parquet(path)
+    )
+    sized = stored(columns, "sizes")
 
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     weighted = sizes.join(weights.select(F.struct("source").alias("source"), F.col("weight").cast("double").alias("weight")), "source", "left")
@@ -104,7 +109,8 @@ def mix(
     blocks = whole(F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block))
     by_source = apportioned(found.withColumn("blocks", blocks), [F.lit(0)], ["source"], "target", "blocks")
     shards = whole(F.ceil(F.col("n_docs") / SHARD_DOCS))
-    sources = sizes.withColumn("shards", shards).join(found, "source", "left").join(by_source, "source", "left")
+    # Stored, so that its size is known: a short list of sources is sent to all tasks, a long one is joined.
+    sources = stored(sizes.withColumn("shards", shards).join(found, "source", "left").join(by_source, "source", "left"), "sources")
 
     placed = sized.join(sources.select("source", "source_size", "target", "shards"), "source")
     placed = placed.withColumn("shard", F.pmod("draw", "shards")).drop("shards")
