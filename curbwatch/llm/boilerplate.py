@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from curbwatch.session import new_work_dir
 
 MIN_SITES = 10
-# Relative standard deviation of the sketches; estimates within three of it are checked.
+# Relative standard deviation of the sketches. Lines whose estimate lies between half and
+# twice the threshold, ten deviations away at least, are counted exactly.
 DEVIATION = 0.05
 # Tasks that the places of one line are dealt over: a third of all rows may repeat a line.
 SPREAD = 16
@@ -62,8 +63,7 @@ def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     sketched = copies_of(lines, often.select("line_hash")).groupBy("line_hash").agg(
         F.approx_count_distinct("source", DEVIATION).alias("sites"), F.min(place).alias("first")
     )
-    margin = 3 * DEVIATION * min_sites
-    near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin).select("line_hash")
+    near = sketched.where(F.col("sites").between(min_sites / 2, 2 * min_sites)).select("line_hash")
     pairs = copies_of(lines, near).select("line_hash", "source").distinct()
     exact = pairs.groupBy("line_hash").agg(F.count("source").alias("exact_sites"))
     sites = F.coalesce("exact_sites", "sites")

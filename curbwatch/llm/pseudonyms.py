@@ -21,10 +21,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# No repeated groups: they would need a stack as deep as the text is long.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*(?<!\.)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"(?<!\d)(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
+# After +1 or an area code in brackets, separators may be missing. Ten digits alone may be any number.
+PHONE = (
+    r"(?<!\d)(?:\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}"
+    r"|(?:1[ .-]?)?\([2-9]\d\d\) ?[2-9]\d\d[ .-]?\d{4}|(?:1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4})(?!\d)"
+)
 # Country codes but 1, whose numbers are those above; none is the start of another.
 COUNTRIES = [
     "7",
@@ -46,6 +51,9 @@ FIRST_DAY, DAY_ROOT = "1900-01-01", 270
 # Telephone numbers: 800 area codes, 800 exchanges and 10,000 lines are the square of 80,000.
 PHONE_ROOT = 80_000
 DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
+# Days up to 12 could be months. Dates with the day first are permuted again while they get
+# such a day: three in five don't, so this many turns are never needed.
+DAY_FIRST_TURNS = 60
 
 
 def long(value) -> Column:
@@ -149,8 +157,13 @@ def address(found: Column, key: str) -> Column:
 def date(found: Column, key: str) -> Column:
     def in_format(form: str) -> Column:
         day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        new = permuted(day.cast("bigint"), DAY_ROOT, DAY_ROOT, key, "date").cast("int")
-        changed = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), form)
+        on = lambda number: F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+        turn = lambda number: permuted(number, DAY_ROOT, DAY_ROOT, key, "date")
+        new = turn(day.cast("bigint"))
+        if form.startswith("dd"):
+            again = lambda number, _: F.when(F.dayofmonth(on(number)) > 12, number).otherwise(turn(number))
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(DAY_FIRST_TURNS)), new, again)
+        changed = F.date_format(on(new), form)
         looks = found.contains("/") if "/" in form else ~found.contains("/")
         return F.when(looks & day.between(0, DAY_ROOT**2 - 1), changed)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbwatch.llm import (
     boilerplate,
@@ -170,3 +172,40 @@ def test_repeated_rows_missing_ids_and_empty_tables(repeated_rows, no_docs, scra
     ids = sorted(str(row.doc_id) for row in OPERATORS[name](repeated_rows, f"{scratch}/a").collect())
     assert ids == ["1", "1", "1", "2", "None", "None", "None"]
     assert OPERATORS[name](no_docs, f"{scratch}/b").count() == 0
+
+
+def test_lines_exactly_at_the_threshold_are_all_found(spark):
+    # Made-up lines: half of them on ten sites, half on nine.
+    rows = spark.range(2_000).selectExpr("id AS line", "explode(sequence(1, IF(id < 1000, 10, 9))) AS site")
+    docs = rows.selectExpr("line * 100 + site AS doc_id", "concat('line ', line, '\\n', uuid()) AS text", "concat('s', site) AS source")
+    docs.write.parquet(path := f"{tempfile.mkdtemp(prefix='curbwatch-lines-')}/docs")
+    cut = boilerplate.remove_boilerplate(spark.read.parquet(path)).where("n_removed_lines > 0")
+    found = cut.selectExpr("doc_id div 100 AS line").groupBy("line").count().collect()
+    assert {row.line: row["count"] for row in found} == {line: 9 for line in range(1_000)}
+
+
+def changed(spark, texts: list[str]) -> list[str]:
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [row.text for row in pseudonyms.pseudonymise(frame, "k").orderBy("doc_id").collect()]
+
+
+def test_telephone_numbers_with_few_separators(spark):
+    # Invented numbers.
+    found = ["+12125550142", "(212)5550142", "+1 (212) 555-0142", "212-555-0142", "1 212 555 0142", "+1212-5550142"]
+    new = changed(spark, found)
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(found, new))
+    # The same number gets the same pseudonym in every format.
+    assert len({re.sub(r"\D", "", text)[-10:] for text in new}) == 1
+    assert changed(spark, ["2125550142", "12125550142"]) == ["2125550142", "12125550142"]
+
+
+def test_all_slash_dates_stay_different(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1990-01-01', DATE'2009-12-31')) AS day")
+    texts = days.selectExpr("explode(array(date_format(day, 'MM/dd/yyyy'), date_format(day, 'dd/MM/yyyy'))) AS text").distinct()
+    new = pseudonyms.pseudonymise(texts.withColumn("doc_id", F.lit(1)), "k")
+    assert new.select("text").distinct().count() == texts.count()
+
+
+def test_address_with_endless_domain(spark):
+    text = "write to someone@" + "a." * 200_000 + "com."
+    assert re.fullmatch(r"write to u[0-9a-f]{16}@mail\.example\.", changed(spark, [text])[0])
