@@ -14,6 +14,7 @@ empty table gives no pieces; columns beside ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,6 +45,14 @@ PIECES_SCHEMA = (
 )
 
 
+def release_memory() -> None:
+    """Give free memory back to the machine. Workers are reused, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU's C library has it
+    if trim:
+        trim(0)
+
+
 def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct words, as text number and word number in one value, how often
     they occur, and the number of words of each text."""
@@ -158,7 +167,7 @@ class Packer:
             if pick is None:
                 following += int(np.argmax(unused[following:]))
                 pick = following
-        pa.default_memory_pool().release_unused()
+        release_memory()
         out, self.pieces = self.pieces, []
         return out
 
@@ -178,6 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
         return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*pieces), fields.types)], schema=fields)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encode_all = encoder(tokenizer).encode_all
         packer = Packer(length, TaskContext.get().partitionId() << 40)
         shard, tokens = [], 0
