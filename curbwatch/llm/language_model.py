@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.words import STEP, hash_words, mix, words_of
+from curbwatch.llm.workers import forget_vocabularies
 from curbwatch.session import new_work_dir
 
 HELD_OUT_PERCENT = 10
@@ -109,6 +110,7 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
     """One row per shard: its distinct pairs in order, and how often each occurs."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_vocabularies()
         for batch in slices(batches):
             first, second, _ = word_pairs(batch["text"])
             columns = added_up(first, second, np.ones(len(first)))
@@ -120,6 +122,7 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         columns = added_up(joined(rows["first"], np.uint64), joined(rows["second"], np.uint64), joined(rows["counts"], np.uint32))
         row = (rows["shard"].iloc[0], *(values.tobytes() for values in columns))
+        forget_vocabularies()
         return pd.DataFrame([row], columns=["shard", "first", "second", "counts"])
 
     return docs.select("text").mapInPandas(packed, PAIRS_SCHEMA).groupBy("shard").applyInPandas(summed, PAIRS_SCHEMA)
@@ -224,6 +227,7 @@ def log_probabilities(docs: DataFrame, model: DataFrame, unknown: float, shards:
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """What the common values give is added up here and leaves as sums, below the shards' numbers."""
+        forget_vocabularies()
         common, values = shared.value
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches), task << 32):

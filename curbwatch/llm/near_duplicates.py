@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.words import STEP, hash_words, mix, window_hashes
+from curbwatch.llm.workers import forget_vocabularies
 from curbwatch.session import new_work_dir
 
 SHINGLE_WORDS = 2
@@ -94,6 +95,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     names = [column.split()[0] for column in SIGNATURE_SCHEMA.split(", ")]
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_vocabularies()
         for batch in batches:
             ids = batch["doc_id"].astype("Int64")
             yield pd.DataFrame([(i, *signature(t)) for i, t in zip(ids, batch["text"])], columns=names)

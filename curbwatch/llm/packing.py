@@ -14,7 +14,6 @@ empty table gives no pieces; columns beside ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from curbwatch.llm.tokens import encoder
+from curbwatch.llm.workers import release_memory
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -45,14 +45,6 @@ PIECES_SCHEMA = (
 )
 
 
-def release_memory() -> None:
-    """Give free memory back to the machine. Workers are reused, and would keep it while idle."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU's C library has it
-    if trim:
-        trim(0)
-
-
 def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct words, as text number and word number in one value, how often
     they occur, and the number of words of each text."""
