@@ -159,7 +159,7 @@ class Packer:
             if pick is None:
                 following += int(np.argmax(unused[following:]))
                 pick = following
-        release_memory()
+        pa.default_memory_pool().release_unused()
         out, self.pieces = self.pieces, []
         return out
 
@@ -179,7 +179,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
         return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*pieces), fields.types)], schema=fields)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         encode_all = encoder(tokenizer).encode_all
         packer = Packer(length, TaskContext.get().partitionId() << 40)
         shard, tokens = [], 0
@@ -193,5 +192,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
                     shard, tokens = [], 0
         if shard:
             yield rows(packer.pack(shard))
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(packed, PIECES_SCHEMA)
