@@ -12,7 +12,7 @@ from curbwatch.functions import sql_parts
 from curbwatch.operators import messages
 from curbwatch.plans import streams
 from curbwatch.sources import ticket_files
-from curbwatch.streaming import drone_state, drone_stream
+from curbwatch.streaming import alert_resolution, drone_state, drone_stream
 from curbwatch.streaming.topics import drain, read_topic_stream
 from tests.oracle import assert_same, duck_rows
 
@@ -22,6 +22,7 @@ CASES = {
     "alert_routing_stream": (streams.alert_routing_stream_job, drone_stream.ALERT_ROUTING_SQL),
     "alert_counts_stream": (streams.alert_counts_stream_job, drone_stream.ALERT_COUNTS_SQL),
     "alert_feed_stream": (streams.alert_feed_stream_job, drone_stream.ALERT_FEED_SQL),
+    "alert_resolution_stream": (streams.alert_resolution_stream_job, alert_resolution.ALERT_RESOLUTION_SQL),
     "stream_fan_out": (streams.stream_fan_out_job, drone_stream.STREAM_FAN_OUT_SQL),
     "messages_per_drone_hour": (streams.messages_per_drone_hour_stream_job, messages.MESSAGES_PER_DRONE_HOUR_SQL),
     "drone_status_upsert": (streams.drone_status_upsert_job, messages.DRONE_STATUS_SQL),
@@ -70,6 +71,7 @@ def test_restarts_neither_lose_nor_repeat(spark, data_dir, scratch):
             drone_stream.start_alert_routing(source, f"{scratch}/alerts", f"{scratch}/ck-alerts"),
             drone_state.start_hourly_counts(source, f"{scratch}/hourly", f"{scratch}/ck-hourly"),
             drone_state.start_drone_status(source, f"{scratch}/status", f"{scratch}/ck-status"),
+            alert_resolution.start_alert_resolution(source, f"{scratch}/resolution", f"{scratch}/ck-resolution"),
         )
         alerts = drone_stream.read_alert_topic_stream(spark, f"{scratch}/alerts")
         drain(drone_stream.start_alert_counts(alerts, f"{scratch}/counts", f"{scratch}/ck-counts"))
@@ -80,6 +82,8 @@ def test_restarts_neither_lose_nor_repeat(spark, data_dir, scratch):
     assert_same(drone_state.read_hourly_counts(spark, f"{scratch}/hourly"),
                 messages.MESSAGES_PER_DRONE_HOUR_SQL, tables)
     assert_same(drone_state.read_drone_status(spark, f"{scratch}/status"), messages.DRONE_STATUS_SQL, tables)
+    assert_same(alert_resolution.read_alert_resolutions(spark, f"{scratch}/resolution"),
+                alert_resolution.ALERT_RESOLUTION_SQL, tables)
     assert_same(drone_stream.read_alert_counts(spark, f"{scratch}/counts"), drone_stream.ALERT_COUNTS_SQL, tables)
 
 
