@@ -50,9 +50,16 @@ def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     they occur, and the number of words of each text."""
     lowered = pc.utf8_lower(pa.array([text if isinstance(text, str) else "" for text in texts], pa.large_string()))
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lowered))
-    owners = pc.list_parent_indices(words).to_numpy().astype(np.int64)
-    codes = words.flatten().dictionary_encode().indices.to_numpy()
-    return *np.unique(owners << 32 | codes, return_counts=True), np.bincount(owners, minlength=len(texts))
+    del lowered
+    entries = pc.list_parent_indices(words).to_numpy().astype(np.int64)
+    sizes = np.bincount(entries, minlength=len(texts))
+    entries <<= 32
+    entries |= words.flatten().dictionary_encode().indices.to_numpy()
+    # A shard's words take more memory than all that is made of them.
+    del words
+    entries.sort()
+    starts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1])[: len(entries)])
+    return entries[starts], np.diff(starts, append=len(entries)), sizes
 
 
 class Index:
