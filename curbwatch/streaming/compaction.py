@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,10 +155,13 @@ def compact_stream_tables(spark: SparkSession, root: str) -> DataFrame:
     def files(name: str) -> int:
         return sum(stored_files(spark, f"{root}/{name}{part}").count() for part in STREAM_TABLES[name].folders)
 
-    rows = []
-    for name, table in STREAM_TABLES.items():
-        before = files(name)
+    def compacted(name: str) -> tuple[str, int, int, int]:
+        table, before = STREAM_TABLES[name], files(name)
         for part, layout in table.folders.items():
             compact(spark, f"{root}/{name}{part}", layout)
-        rows.append((name, table.read(spark, f"{root}/{name}").count(), before, files(name)))
+        return name, table.read(spark, f"{root}/{name}").count(), before, files(name)
+
+    # Side by side, as merging a small table keeps few cores busy.
+    with ThreadPoolExecutor(len(STREAM_TABLES)) as pool:
+        rows = list(pool.map(compacted, STREAM_TABLES))
     return spark.createDataFrame(rows, "table_name string, visible_rows bigint, files_before bigint, files_after bigint")

@@ -72,3 +72,13 @@ def test_replaced_loads_of_other_processes_stay_but_are_hidden(spark, scratch, m
     assert compaction.read_loads(spark, f"{scratch}/t", "n bigint").count() == 20
     left = compaction.replaced_loads(spark, f"{scratch}/t")
     assert [folder[-8:] for folder in left] == ["00000000", "00000001", "00000002"]
+
+
+@pytest.mark.parametrize("name, folder", [("archive", ""), ("drone_status", "/keys")])
+def test_a_load_has_one_small_file_for_each_topic_partition(spark, data_dir, scratch, name, folder):
+    records = spark.read.parquet(f"{data_dir}/sf0.01/drone_messages.parquet")
+    deliver(records, f"{scratch}/topic", 0)
+    arrived = read_topic_stream(spark, f"{scratch}/topic")
+    drain(compaction.STREAM_TABLES[name].start(arrived, f"{scratch}/t", f"{scratch}/ck"))
+    files = compaction.stored_files(spark, f"{scratch}/t{folder}").count()
+    assert files == records.select("topic_part").distinct().count()
