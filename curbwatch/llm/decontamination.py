@@ -29,11 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.words import hash_words, window_hashes
+from curbwatch.llm.workers import forget_vocabularies
 
 WINDOW = 13
 COVERAGE_PERCENT = 5
 MAX_SPAN_WORDS = 50
 AUTOMATON_WORDS = 1_000_000
+# Documents taken from a batch at a time.
+TAKEN = 1_000
 
 # ASCII letters become lower case, other ASCII characters than digits become spaces.
 ASCII_WORDS = bytes(
@@ -45,6 +48,8 @@ HIT_FIELDS = {
     "benchmark_words": "bigint",
     "benchmark_spans": "array<struct<first:bigint,last:bigint>>",
     "benchmark_items": "array<string>",
+    # The text without long hits, where there are any.
+    "benchmark_free_text": "string",
 }
 
 
@@ -187,12 +192,13 @@ def replaced(batch: pa.RecordBatch, columns: dict[str, list]) -> pa.RecordBatch:
 
 
 def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with the columns of ``HIT_FIELDS``: number of words, hit spans, item ids."""
+    """``docs`` with the columns of ``HIT_FIELDS``: number of words, hit spans, item ids, text without long hits."""
     found = docs.drop(*HIT_FIELDS).withColumns(
         {
             "benchmark_words": F.lit(0).cast("bigint"),
             "benchmark_spans": F.array().cast(HIT_FIELDS["benchmark_spans"]),
             "benchmark_items": F.array().cast(HIT_FIELDS["benchmark_items"]),
+            "benchmark_free_text": F.lit(None).cast("string"),
         }
     )
     schema = found.schema
@@ -200,16 +206,18 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFr
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
         def streamed(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                before = (batch[name].to_pylist() for name in list(HIT_FIELDS)[1:])
+            forget_vocabularies()
+            for batch in (whole.slice(start, TAKEN) for whole in batches for start in range(0, whole.num_rows, TAKEN)):
+                before = (batch[name].to_pylist() for name in ("benchmark_spans", "benchmark_items"))
                 rows = []
                 for text, spans, ids in zip(batch["text"].to_pylist(), *before):
                     words = normal_words(text)
                     new_spans, new_ids = shared.value.hits(words)
                     spans = merged([*new_spans, *((span["first"], span["last"]) for span in spans)])
+                    long = [(first, last) for first, last in spans if last - first >= MAX_SPAN_WORDS]
                     spans = [{"first": first, "last": last} for first, last in spans]
-                    rows.append((len(words), spans, sorted(new_ids.union(ids))))
-                yield replaced(batch, dict(zip(HIT_FIELDS, zip(*rows))) if rows else {})
+                    rows.append((len(words), spans, sorted(new_ids.union(ids)), cut_spans(text, long) if long else None))
+                yield replaced(batch, dict(zip(HIT_FIELDS, zip(*rows))))
 
         found = found.mapInArrow(streamed, schema)
     return found
@@ -238,13 +246,4 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
 def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without contaminated documents, and without long hits in the others."""
     clean = find_hits(docs, items, window).where(~is_contaminated())
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["benchmark_spans"].to_pylist()):
-                long = [(s["first"], s["last"]) for s in spans if s["last"] - s["first"] >= MAX_SPAN_WORDS]
-                texts.append(cut_spans(text, long) if long else text)
-            yield replaced(batch, {"text": texts})
-
-    return clean.mapInArrow(cut, clean.schema).drop(*HIT_FIELDS)
+    return clean.withColumn("text", F.coalesce("benchmark_free_text", "text")).drop(*HIT_FIELDS)

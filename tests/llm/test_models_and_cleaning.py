@@ -209,3 +209,11 @@ def test_all_slash_dates_stay_different(spark):
 def test_address_with_endless_domain(spark):
     text = "write to someone@" + "a." * 200_000 + "com."
     assert re.fullmatch(r"write to u[0-9a-f]{16}@mail\.example\.", changed(spark, [text])[0])
+
+
+def test_benchmark_text_is_found_and_cut_by_the_same_workers(spark):
+    # Made-up texts; a second Python operator would double the workers of every task.
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
+    items = spark.createDataFrame([("x", "b")], "item_id string, text string")
+    plan = decontamination.remove_benchmark(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
