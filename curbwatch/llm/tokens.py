@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # ASCII bytes by kind; all others may belong to any character. The apostrophe is no mark
 # here, as it may start a token of letters.
@@ -72,7 +73,8 @@ class Encoder:
         vocabulary = self.library.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[number for token, number in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
-        self.known: dict[str, bytes] = {}
+        # Parts and their ids; arrays take a fraction of the memory that a dictionary would.
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; a missing text is empty."""
@@ -104,24 +106,29 @@ class Encoder:
         edges = np.append(np.flatnonzero(starts), len(data))
         buffers = [None, pa.py_buffer(edges), joined.buffers()[2]]
         parts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
-        ids = self.ids_of(parts.dictionary.to_pylist()).take(parts.indices)
+        ids = self.ids_of(parts.dictionary).take(parts.indices)
         at = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(edges, bounds)]
         found = memoryview(ids.buffers()[2])
         for a, b in zip(at, at[1:]):
             yield bytes(found[a:b])
 
-    def ids_of(self, parts: list[str]) -> pa.Array:
+    def ids_of(self, parts: pa.Array) -> pa.Array:
         """The ids of each part, from memory where it is known."""
-        new = [part for part in parts if part not in self.known]
-        words = [part for part in new if self.by_part and part[0] == " " and part[1:].isalpha()]
-        self.known.update(zip(words, self.word_ids(words)))
-        others = [part for part in new if part not in self.known]
-        encoded = self.library.encode_batch_fast(others, add_special_tokens=False)
-        self.known.update((part, array("I", found.ids).tobytes()) for part, found in zip(others, encoded))
-        ids = [self.known[part] for part in parts]
+        at = pc.index_in(parts, self.known)
+        unknown = pc.is_null(at)
+        new = parts.filter(unknown)
+        texts = new.to_pylist()
+        words = [self.by_part and part[0] == " " and part[1:].isalpha() for part in texts]
+        found = self.word_ids([part for part, word in zip(texts, words) if word])
+        others = [part for part, word in zip(texts, words) if not word]
+        encoded = (array("I", one.ids).tobytes() for one in self.library.encode_batch_fast(others, add_special_tokens=False))
+        ids = pa.array([next(found if word else encoded) for word in words], pa.large_binary())
+        places = pc.if_else(unknown, pc.add(pc.cumulative_sum(unknown.cast(pa.int32())), len(self.known) - 1), at)
+        self.known, self.known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, ids])
+        out = self.known_ids.take(places)
         if len(self.known) > REMEMBERED:
-            self.known = dict(zip(parts, ids))
-        return pa.array(ids, pa.large_binary())
+            self.known, self.known_ids = parts, out
+        return out
 
     def word_ids(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words with a space before each, told apart by the tokens that start with it."""
