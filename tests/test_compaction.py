@@ -75,10 +75,14 @@ def test_replaced_loads_of_other_processes_stay_but_are_hidden(spark, scratch, m
 
 
 @pytest.mark.parametrize("name, folder", [("archive", ""), ("drone_status", "/keys")])
-def test_a_load_has_one_small_file_for_each_topic_partition(spark, data_dir, scratch, name, folder):
-    records = spark.read.parquet(f"{data_dir}/sf0.01/drone_messages.parquet")
+def test_a_load_has_one_small_file_for_each_topic_partition(spark, scratch, name, folder):
+    # Made-up messages, the same text in three topic partitions.
+    records = spark.range(3_000).selectExpr(
+        "'1' key", "'normal,1,a,2026-01-05_00:02,1,x,1' value", "'t' topic", "int(id % 3) topic_part", "id msg_offset",
+        "timestamp_ntz'2026-01-05 00:02:00' received_at",
+    )
     deliver(records, f"{scratch}/topic", 0)
     arrived = read_topic_stream(spark, f"{scratch}/topic")
     drain(compaction.STREAM_TABLES[name].start(arrived, f"{scratch}/t", f"{scratch}/ck"))
     files = compaction.stored_files(spark, f"{scratch}/t{folder}").count()
-    assert files == records.select("topic_part").distinct().count()
+    assert files == 3
