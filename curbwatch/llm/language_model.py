@@ -11,6 +11,10 @@ values lie in shards by a hash of the word or pair, and there is a shard for eac
 of the input. Documents ask the shards for them, packed as arrays; only the values of the
 most frequent words and pairs are sent to every task, which spares asking for those.
 
+On disk, the pairs and what is asked about them are larger than the texts. So arrays are
+compressed, each step's shuffle files and tables go once the next one is stored, and the
+documents are scored in parts.
+
 Defined results: a document without words has no perplexity and is rejected. Rows
 that share a ``doc_id`` are judged as one document, rows without one too. Languages
 without held-out trusted documents are held to the quantile of all languages; with no
@@ -23,13 +27,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.llm.compressed import compressed, compressed_ascending, expanded, expanded_ascending
 from curbwatch.llm.words import STEP, hash_words, mix, words_of
 from curbwatch.llm.workers import forget_vocabularies
-from curbwatch.session import new_work_dir
+from curbwatch.session import new_work_dir, passing_work_dir, write_and_free
 
 HELD_OUT_PERCENT = 10
 # Share of held-out trusted documents that are kept.
@@ -39,6 +44,8 @@ BROADCAST_ROWS = 4_000_000
 COMMON = 1_000_000
 # Characters of text that a task turns into numbers at a time.
 SLICE = 2_000_000
+# Parts in which documents are scored, one after the other; what they ask takes disk for one part only.
+SCORED_PARTS = 2
 NO_ID = -(1 << 63)
 
 # Stands before the first and after the last word of a text.
@@ -47,7 +54,9 @@ EDGE = 0
 KEY_BYTES = 5
 KEY_BITS = np.uint64(8 * KEY_BYTES)
 
-PAIRS_SCHEMA = "shard int, first binary, second binary, counts binary"
+# ``words`` holds the distinct words of the pairs, ``first`` and ``second`` hold places in it.
+PAIRS_COLUMNS = ["shard", "words", "first", "second", "counts"]
+PAIRS_SCHEMA = "shard int, words binary, first binary, second binary, counts binary"
 
 
 def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,8 +89,16 @@ def from_bytes(packed: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def joined(parts: Iterable[bytes], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), kind)
+def joined(parts: Iterable[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``searchsorted``, but in the order of the keys: far faster for many keys, as it walks through memory once."""
+    order = np.argsort(keys)
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.searchsorted(known, keys[order])
+    return places
 
 
 def word_pairs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +123,19 @@ def added_up(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple
     return first[new], second[new], np.bincount(np.cumsum(new) - 1, counts[order]).astype(np.uint32)
 
 
+def pairs_row(shard: int, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple:
+    """Pairs in order as a row of ``PAIRS_COLUMNS``."""
+    words, places = np.unique(np.concatenate([first, second]), return_inverse=True)
+    before, after = np.split(places.astype(np.uint32), 2)
+    return shard, compressed_ascending(words), compressed_ascending(before), compressed(after), compressed(counts)
+
+
+def pairs_of(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, the places of each pair's two words among them, and the pairs' counts."""
+    words, before = expanded_ascending(row.words, np.uint64), expanded_ascending(row.first, np.uint32)
+    return words, before, expanded(row.second, np.uint32), expanded(row.counts, np.uint32)
+
+
 def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
     """One row per shard: its distinct pairs in order, and how often each occurs."""
 
@@ -116,14 +146,15 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
             columns = added_up(first, second, np.ones(len(first)))
             order, places = by_shard(pair_keys(*columns[:2]), shards)
             columns = [values[order] for values in columns]
-            rows = [(shard, *(values[at].tobytes() for values in columns)) for shard, at in places]
-            yield pd.DataFrame(rows, columns=["shard", "first", "second", "counts"])
+            rows = [pairs_row(shard, *(values[at] for values in columns)) for shard, at in places]
+            yield pd.DataFrame(rows, columns=PAIRS_COLUMNS)
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
-        columns = added_up(joined(rows["first"], np.uint64), joined(rows["second"], np.uint64), joined(rows["counts"], np.uint32))
-        row = (rows["shard"].iloc[0], *(values.tobytes() for values in columns))
+        parts = [(words[before], words[after], counts) for words, before, after, counts in map(pairs_of, rows.itertuples())]
+        row = pairs_row(rows["shard"].iloc[0], *added_up(*map(np.concatenate, zip(*parts))))
+        del parts
         forget_vocabularies()
-        return pd.DataFrame([row], columns=["shard", "first", "second", "counts"])
+        return pd.DataFrame([row], columns=PAIRS_COLUMNS)
 
     return docs.select("text").mapInPandas(packed, PAIRS_SCHEMA).groupBy("shard").applyInPandas(summed, PAIRS_SCHEMA)
 
@@ -134,7 +165,7 @@ def smoothing(pair_counts: DataFrame) -> tuple[np.ndarray, float, int]:
     def few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for counts in batch["counts"]:
-                times = np.bincount(np.minimum(np.frombuffer(counts, np.uint32), 5), minlength=6)
+                times = np.bincount(np.minimum(expanded(counts, np.uint32), 5), minlength=6)
                 yield pd.DataFrame({"times": range(1, 6), "n": times[1:]})
 
     rows = pair_counts.select("counts").mapInPandas(few, "times int, n bigint").groupBy("times").agg(F.sum("n").alias("n"))
@@ -144,38 +175,45 @@ def smoothing(pair_counts: DataFrame) -> tuple[np.ndarray, float, int]:
     return np.clip(discounts, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3]), max(share, 0.1), sum(n.values())
 
 
+def sums_in(cells: Iterable[bytes]) -> np.ndarray:
+    """Three rows, with a column for each word of all cells."""
+    return np.concatenate([np.zeros((3, 0), np.float32), *(expanded(cell, np.float32).reshape(3, -1) for cell in cells)], axis=1)
+
+
 def word_sums(pair_counts: DataFrame, discounts: np.ndarray, shards: int) -> DataFrame:
-    """For each shard, the sums over all shards for the words in its pairs, and for the words it keeps (``own``).
+    """For each shard, the sums over all shards for the words it keeps, and for those words in its pairs that others keep.
 
     The sums are a word's occurrences before another, what discounting takes off them,
-    and the number of different words before it.
+    and the number of different words before it. A shard knows the words in its pairs,
+    so ``words`` is only given for those it keeps; the others follow ``by_shard``.
     """
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                first, second = np.frombuffer(row.first, np.uint64), np.frombuffer(row.second, np.uint64)
-                counts = np.frombuffer(row.counts, np.uint32)
-                words, places = np.unique(np.concatenate([first, second]), return_inverse=True)
-                before, after = places[: len(first)], places[len(first) :]
+                words, before, after, counts = pairs_of(row)
                 sums = [np.bincount(before, counts, len(words)), np.bincount(before, discounts[np.minimum(counts, 3)], len(words))]
-                sums = np.stack([*sums, np.bincount(after, minlength=len(words))], axis=1).astype(np.float32)
+                sums = np.stack([*sums, np.bincount(after, minlength=len(words))]).astype(np.float32)
                 order, parts = by_shard(words, shards)
-                rows = [(keeper, row.shard, words[order[at]].tobytes(), sums[order[at]].tobytes()) for keeper, at in parts]
+                rows = [
+                    (keeper, row.shard, compressed_ascending(words[order[at]]), compressed(sums[:, order[at]].ravel()))
+                    for keeper, at in parts
+                ]
                 yield pd.DataFrame(rows, columns=["keeper", "shard", "words", "sums"])
 
     def answered(rows: pd.DataFrame) -> pd.DataFrame:
-        words, places = np.unique(joined(rows["words"], np.uint64), return_inverse=True)
-        parts = joined(rows["sums"], np.float32).reshape(-1, 3)
-        sums = np.stack([np.bincount(places, part) for part in parts.T], axis=1).astype(np.float32)
-        ends = np.cumsum(rows["words"].str.len() // 8)
-        out = [(int(rows["keeper"].iloc[0]), True, words.tobytes(), sums.tobytes())]
-        for shard, asked_for, at in zip(rows["shard"], rows["words"], np.split(places, ends[:-1])):
-            out.append((shard, False, asked_for, sums[at].tobytes()))
-        return pd.DataFrame(out, columns=["shard", "own", "words", "sums"])
+        asked_for = [expanded_ascending(cell, np.uint64) for cell in rows["words"]]
+        words, places = np.unique(np.concatenate(asked_for), return_inverse=True)
+        sums = np.stack([np.bincount(places, part) for part in sums_in(rows["sums"])]).astype(np.float32)
+        ends = np.cumsum([len(part) for part in asked_for])
+        keeper = int(rows["keeper"].iloc[0])
+        out = [(keeper, keeper, compressed_ascending(words), compressed(sums.ravel()))]
+        for shard, at in zip(rows["shard"], np.split(places, ends[:-1])):
+            out.append((shard, keeper, None, compressed(sums[:, at].ravel())))
+        return pd.DataFrame(out, columns=["shard", "keeper", "words", "sums"])
 
     parts = pair_counts.mapInPandas(asked, "keeper int, shard int, words binary, sums binary")
-    return parts.groupBy("keeper").applyInPandas(answered, "shard int, own boolean, words binary, sums binary")
+    return parts.groupBy("keeper").applyInPandas(answered, "shard int, keeper int, words binary, sums binary")
 
 
 def model_values(pair_counts: DataFrame, shards: int) -> tuple[DataFrame, float]:
@@ -187,22 +225,27 @@ def model_values(pair_counts: DataFrame, shards: int) -> tuple[DataFrame, float]
     discounts, share, n_pairs = smoothing(pair_counts)
 
     def valued(pairs: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        own, others = told[told["own"]], told[~told["own"]]
-        words, sums = joined(own["words"], np.uint64), joined(own["sums"], np.float32).reshape(-1, 3)
-        word_values = np.log(sums[:, 1] / sums[:, 0]) + np.log(sums[:, 2] / share)
-        first, second = joined(pairs["first"], np.uint64), joined(pairs["second"], np.uint64)
-        counts = joined(pairs["counts"], np.uint32)
-        known, known_sums = joined(others["words"], np.uint64), joined(others["sums"], np.float32).reshape(-1, 3)
-        order = np.argsort(known)
-        sums_of = lambda wanted, column: known_sums[order[np.searchsorted(known, wanted, sorter=order)], column]
-        unseen = sums_of(first, 1) * (sums_of(second, 2) / (n_pairs + share))
-        pair_values = np.log1p((counts - discounts[np.minimum(counts, 3)]) / unseen)
-        keys = np.concatenate([words, pair_keys(first, second)])
-        values = np.concatenate([word_values, pair_values]).astype(np.float32)
-        common = np.argsort(-np.concatenate([sums[:, 0], counts]), kind="stable")[: max(1, COMMON // shards)]
+        own = told["words"].notna()
+        words = joined((expanded_ascending(cell, np.uint64) for cell in told["words"][own]), np.uint64)
+        sums = sums_in(told["sums"][own])
+        keys, times = [words], [sums[0]]
+        values = [np.log(sums[1] / sums[0]) + np.log(sums[2] / share)]
+        answers = dict(zip(told["keeper"][~own], told["sums"][~own]))
+        for row in pairs.itertuples():
+            words, before, after, counts = pairs_of(row)
+            order, parts = by_shard(words, shards)
+            sums = np.empty((3, len(words)), np.float32)
+            sums[:, order] = sums_in(answers[keeper] for keeper, _ in parts)
+            unseen = sums[1][before] * (sums[2][after] / (n_pairs + share))
+            keys.append(pair_keys(words[before], words[after]))
+            values.append(np.log1p((counts - discounts[np.minimum(counts, 3)]) / unseen))
+            times.append(counts)
+        keys, values = np.concatenate(keys), np.concatenate(values).astype(np.float32)
+        common = np.argsort(-np.concatenate(times).astype(np.float64), kind="stable")[: max(1, COMMON // shards)]
         order = np.argsort(shortened(keys))
         shard = int((pairs if len(pairs) else told)["shard"].iloc[0])
-        row = (shard, to_bytes(keys[order]), values[order].tobytes(), keys[common].tobytes(), values[common].tobytes())
+        ordered = compressed_ascending(shortened(keys)[order]), compressed(values[order])
+        row = (shard, *ordered, keys[common].tobytes(), values[common].tobytes())
         return pd.DataFrame([row], columns=["shard", "keys", "values", "common_keys", "common_values"])
 
     schema = "shard int, keys binary, values binary, common_keys binary, common_values binary"
@@ -211,17 +254,22 @@ def model_values(pair_counts: DataFrame, shards: int) -> tuple[DataFrame, float]
     return values, float(np.log(share / (n_pairs + share)))
 
 
-def log_probabilities(docs: DataFrame, model: DataFrame, unknown: float, shards: int) -> DataFrame:
+def common_values(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The whole keys of the most frequent words and pairs in order, and their values."""
+    rows = model.select("common_keys", "common_values").collect()
+    common = np.frombuffer(b"".join(row.common_keys for row in rows), np.uint64)
+    values = np.frombuffer(b"".join(row.common_values for row in rows), np.float32)
+    order = np.argsort(common)
+    # A last entry that no key is placed behind.
+    return np.append(common[order], np.uint64(2**64 - 1)), np.append(values[order], np.float32(0))
+
+
+def log_probabilities(docs: DataFrame, model: DataFrame, shared: Broadcast, unknown: float, shards: int) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_ends`` and ``log_p``, the sum over the document's words and ends.
 
     A batch of documents sends one row to each shard and gets one back, so the number
-    of rows does not grow with documents times shards.
+    of rows does not grow with documents times shards. ``shared`` holds the ``common_values``.
     """
-    rows = model.select("common_keys", "common_values").collect()
-    common, values = joined((row[0] for row in rows), np.uint64), joined((row[1] for row in rows), np.float32)
-    order = np.argsort(common)
-    # A last entry that no key is placed behind.
-    shared = docs.sparkSession.sparkContext.broadcast((np.append(common[order], np.uint64(2**64 - 1)), np.append(values[order], 0)))
     sent = "shard int, batch bigint, owners binary, sizes binary, keys binary"
     back = "batch bigint, doc_ids binary, owners binary, sizes binary, log_p binary"
 
@@ -234,32 +282,32 @@ def log_probabilities(docs: DataFrame, model: DataFrame, unknown: float, shards:
             first, second, sizes = word_pairs(batch["text"])
             keys = np.stack([second, pair_keys(first, second)], axis=1).ravel()
             owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), 2 * sizes)
-            at = np.searchsorted(common, keys)
+            at = places_in(common, keys)
             local = common[at] == keys
             sums = sizes * unknown + np.bincount(owners[local], values[at[local]], len(sizes))
             doc_ids = batch["doc_id"].fillna(NO_ID).to_numpy(np.int64)
-            rows = [(-1 - task, number, doc_ids.tobytes(), sizes.astype(np.uint32).tobytes(), sums.tobytes())]
+            rows = [(-1 - task, number, doc_ids.tobytes(), compressed(sizes.astype(np.uint32)), sums.tobytes())]
             keys, owners = keys[~local], owners[~local]
             order, places = by_shard(keys, shards)
             keys, owners = keys[order], owners[order]
             for shard, at in places:
                 own, n = np.unique(owners[at], return_counts=True)
-                rows.append((shard, number, own.tobytes(), n.astype(np.uint32).tobytes(), to_bytes(keys[at])))
+                rows.append((shard, number, compressed_ascending(own), compressed(n.astype(np.uint32)), to_bytes(keys[at])))
             yield pd.DataFrame(rows, columns=["shard", "batch", "owners", "sizes", "keys"])
 
     def scored(key: tuple, documents: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        known = np.append(from_bytes(b"".join(model["keys"])), np.uint64(2**64 - 1))
-        values = np.append(joined(model["values"], np.float32), np.float32(0))
+        known = joined((*(expanded_ascending(cell, np.uint64) for cell in model["keys"]), [np.uint64(2**64 - 1)]), np.uint64)
+        values = joined((*(expanded(cell, np.float32) for cell in model["values"]), [np.float32(0)]), np.float32)
         out = []
         for row in documents.itertuples():
             if key[0] < 0:
                 out.append((row.batch, row.owners, b"", row.sizes, row.keys))
                 continue
-            keys, sizes = from_bytes(row.keys), np.frombuffer(row.sizes, np.uint32)
-            at = np.searchsorted(known, keys)
+            keys, sizes = from_bytes(row.keys), expanded(row.sizes, np.uint32)
+            at = places_in(known, keys)
             found = np.where(known[at] == keys, values[at], 0)
             sums = np.add.reduceat(found, np.cumsum(sizes, dtype=np.int64) - sizes)
-            out.append((row.batch, b"", row.owners, b"", sums.astype(np.float32).tobytes()))
+            out.append((row.batch, b"", row.owners, b"", compressed(sums.astype(np.float32))))
         return pd.DataFrame(out, columns=["batch", "doc_ids", "owners", "sizes", "log_p"])
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
@@ -268,8 +316,8 @@ def log_probabilities(docs: DataFrame, model: DataFrame, unknown: float, shards:
         head = rows[own].iloc[0]
         log_p = np.frombuffer(head.log_p, np.float64).copy()
         for row in rows[~own].itertuples():
-            log_p[np.frombuffer(row.owners, np.uint32)] += np.frombuffer(row.log_p, np.float32)
-        sizes = np.frombuffer(head.sizes, np.uint32).astype(np.int64)
+            log_p[expanded_ascending(row.owners, np.uint32)] += expanded(row.log_p, np.float32)
+        sizes = expanded(head.sizes, np.uint32).astype(np.int64)
         ends = np.minimum(sizes, 1)
         return pd.DataFrame({"doc_id": np.frombuffer(head.doc_ids, np.int64), "n_words": sizes - ends, "n_ends": ends, "log_p": log_p})
 
@@ -280,10 +328,21 @@ def log_probabilities(docs: DataFrame, model: DataFrame, unknown: float, shards:
     return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def scores_of(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """``log_probabilities`` of all documents under the model of the training text, stored."""
+    spark, shards = docs.sparkSession, max(1, docs.rdd.getNumPartitions())
+    scores = new_work_dir(spark, "scores")
+    with passing_work_dir(spark, "model-values") as model_dir:
+        with passing_work_dir(spark, "pair-counts") as pairs_dir:
+            pair_counts = write_and_free(count_pairs(training, shards), pairs_dir)
+            values, unknown = model_values(pair_counts, shards)
+            model = write_and_free(values, model_dir)
+        shared = spark.sparkContext.broadcast(common_values(model))
+        part_of = F.pmod(F.xxhash64("doc_id"), F.lit(SCORED_PARTS))
+        for part in range(SCORED_PARTS):
+            found = log_probabilities(docs.where(part_of == part), model, shared, unknown, shards)
+            stored = write_and_free(found, scores, "append")
+    return stored
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, kept_quantile: float = KEPT_QUANTILE) -> DataFrame:
@@ -296,11 +355,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, kept_quantile: float =
         trusted = F.broadcast(trusted)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(100)) < HELD_OUT_PERCENT
     training = docs.select("doc_id", "text").join(trusted.where(~held_out), "doc_id", "left_semi")
-    shards = max(1, docs.rdd.getNumPartitions())
-
-    pair_counts = stored(count_pairs(training, shards), "pair-counts")
-    values, unknown = model_values(pair_counts, shards)
-    scores = stored(log_probabilities(docs, stored(values, "model-values"), unknown, shards), "scores")
+    scores = scores_of(docs, training)
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_p") / (F.col("n_words") + F.col("n_ends"))))
     languages = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"))
     same = languages["doc_id"].eqNullSafe(scores["doc_id"])

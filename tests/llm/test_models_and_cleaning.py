@@ -6,9 +6,11 @@ import random
 import re
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbwatch import session
 from curbwatch.llm import (
     boilerplate,
     decontamination,
@@ -21,6 +23,7 @@ from curbwatch.llm import (
     token_counts,
     token_files,
 )
+from curbwatch.llm.compressed import compressed, compressed_ascending, expanded, expanded_ascending
 from curbwatch.llm.tokens import tokenizer_path
 from tests.llm.conftest import DOCS_SCHEMA
 
@@ -114,6 +117,33 @@ def test_quality_model_knows_every_trusted_word(spark):
     assert perplexity[100] < 0.9 * perplexity[101]
 
 
+def test_word_pairs_of_trusted_text_take_few_bytes(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(2_000)) for _ in range(100)]
+    pairs = {pair for text in texts for pair in zip(["", *text.split()], [*text.split(), ""])}
+    rows = language_model.count_pairs(spark.createDataFrame([(text,) for text in texts], "text string").repartition(2), 4).collect()
+    assert sum(len(cell) for row in rows for cell in row[1:]) < 10 * len(pairs)
+
+
+def test_quality_verdicts_leave_only_the_scores_on_disk(spark, docs, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "work_root", lambda _: str(tmp_path))
+    labels = spark.createDataFrame([(i, 1) for i, _ in texts[::2]], "doc_id bigint, quality int")
+    freed = spark.conf.get(session.FREE_SHUFFLES, None)
+    verdicts = language_model.quality_verdicts(docs, labels)
+    assert [folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()] == ["scores"]
+    assert verdicts.count() == len(texts)
+    assert spark.conf.get(session.FREE_SHUFFLES, None) == freed
+
+
+@pytest.mark.parametrize("kind", [np.uint32, np.uint64, np.float32])
+@pytest.mark.parametrize("n", [0, 1, 1000])
+def test_compressed_arrays_come_back(kind, n):
+    values = np.sort(np.random.default_rng(n).random(n) * np.float64(2**31)).astype(kind)
+    assert np.array_equal(expanded(compressed(values[::-1]), kind), values[::-1])
+    if kind != np.float32:
+        assert np.array_equal(expanded_ascending(compressed_ascending(values), kind), values)
+
+
 def test_quality_without_trusted_text_rejects_only_wordless_rows(spark, docs, texts):
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id bigint, quality int")
     rows = language_model.quality_verdicts(docs, labels).collect()
